@@ -18,7 +18,7 @@ def _c(col: Column | str) -> Column:
 def not_blank(col: Column | str) -> Column:
     """True when the value holds at least one non-space character; NULL counts as blank."""
     c = _c(col)
-    return F.coalesce(c.rlike(_NON_SPACE), F.lit(False))
+    return F.coalesce((c != "") & c.rlike(_NON_SPACE), F.lit(False))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -31,21 +31,30 @@ def in_bounds(box: tuple[float, float, float, float] = CHINA_BOX) -> Column:
     return F.coalesce(lon.between(lo_x, hi_x) & lat.between(lo_y, hi_y), F.lit(False))
 
 
-def cell(precision: int = CELL_PRECISION) -> Column:
-    """Geohash cell of the row's point."""
+def with_cell(log: DataFrame, precision: int = CELL_PRECISION,
+              box: tuple[float, float, float, float] = CHINA_BOX) -> DataFrame:
+    """All rows, with ``_cell`` = the geohash cell of in-bounds rows (NULL otherwise).
+
+    The coordinates are parsed once into columns and the cell is computed from those.
+    """
     lon, lat = coordinates()
-    return geohash(lon, lat, precision)
+    lo_x, hi_x, lo_y, hi_y = box
+    parsed = log.withColumn("_lon", lon).withColumn("_lat", lat)
+    inside = F.col("_lon").between(lo_x, hi_x) & F.col("_lat").between(lo_y, hi_y)
+    return parsed.withColumn(
+        "_cell", F.when(F.coalesce(inside, F.lit(False)), geohash("_lon", "_lat", precision))
+    ).drop("_lon", "_lat")
 
 
 def located_rows(log: DataFrame, precision: int = CELL_PRECISION,
                  box: tuple[float, float, float, float] = CHINA_BOX) -> DataFrame:
     """In-bounds rows with ``geohash`` and the numeric point ``_lon``, ``_lat`` added."""
     lon, lat = coordinates()
-    return (
-        log.where(in_bounds(box))
-        .withColumn("_lon", lon)
-        .withColumn("_lat", lat)
-        .withColumn("geohash", geohash(F.col("_lon"), F.col("_lat"), precision))
+    lo_x, hi_x, lo_y, hi_y = box
+    parsed = log.withColumn("_lon", lon).withColumn("_lat", lat)
+    inside = F.col("_lon").between(lo_x, hi_x) & F.col("_lat").between(lo_y, hi_y)
+    return parsed.where(F.coalesce(inside, F.lit(False))).withColumn(
+        "geohash", geohash("_lon", "_lat", precision)
     )
 
 

@@ -158,8 +158,7 @@ def prepare(rows: DataFrame, taggers: Sequence[str], dictionary: DataFrame | Non
     if "business_area" in taggers:
         if area_cache is None:
             raise ValueError("the business-area tagger needs the area cache")
-        in_box = geo.in_bounds()
-        rows = rows.withColumn("_cell", F.when(in_box, geo.cell()))
+        rows = geo.with_cell(rows)
         cache = area_cache.select(F.col("geohash").alias("_cache_cell"), F.col("areas"))
         rows = rows.join(cache, rows["_cell"] == cache["_cache_cell"], "left").drop("_cache_cell")
     return rows
