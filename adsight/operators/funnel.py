@@ -107,3 +107,33 @@ def with_rates(report: DataFrame) -> DataFrame:
         "click_rate",
         F.try_divide(F.col("clicks").cast("double"), F.col("impressions").cast("double")),
     )
+
+
+def partial_aggregates(rule: str) -> list[Column]:
+    """Mergeable per-group partial state of the nine measures (for incremental reports).
+
+    Counts are plain sums. Each amount keeps an exact decimal sum, a double sum and a flag
+    for values a decimal cannot hold, so merged partials equal a one-pass aggregate.
+    """
+    cond = conditions(rule)
+    out = [F.count_if(_true(cond[m])).cast("long").alias(m) for m in COUNTS]
+    paid = _true(cond["_paid"])
+    for name, col in (("spend", "winprice"), ("cost", "adpayment")):
+        v = F.when(paid, F.col(col)).otherwise(F.lit(0.0))
+        dec = v.try_cast("decimal(28,6)")
+        out += [
+            F.sum(dec).cast("decimal(38,6)").alias(f"{name}_exact"),
+            F.sum(v / 1000.0).alias(f"{name}_plain"),
+            F.max(v.isNotNull() & dec.isNull()).alias(f"{name}_lossy"),
+        ]
+    return out
+
+
+def merge_partials() -> list[Column]:
+    """Aggregates that combine ``partial_aggregates`` rows into the nine measures."""
+    out = [F.sum(m).cast("long").alias(m) for m in COUNTS]
+    for name in AMOUNTS:
+        lossy = F.coalesce(F.max(f"{name}_lossy"), F.lit(False))
+        exact = F.coalesce(F.sum(f"{name}_exact").cast("double") / 1000.0, F.lit(0.0))
+        out.append(F.when(lossy, F.sum(f"{name}_plain")).otherwise(exact).alias(name))
+    return out
