@@ -9,13 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and decimal digits, nothing else (no spaces, no decimal point).
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 # Decimal floating-point text as the JVM reads it: optional surrounding ASCII control/space
 # characters, sign, digits with an optional point and exponent, an optional f/d type suffix;
 # or the words NaN and Infinity in exactly that spelling.
 _DOUBLE_TEXT = (
-    r"^[\x{00}-\x{20}]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
-    r"[\x{00}-\x{20}]*$"
+    r"\A[\x{00}-\x{20}]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
+    r"[\x{00}-\x{20}]*\z"
 )
 # Full-width digits, which the JVM's integer parser reads as their ASCII counterparts.
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
@@ -35,7 +35,7 @@ def java_int(col: Column | str) -> Column:
 def java_double(col: Column | str) -> Column:
     """Text to double with JVM rules (``1e3``, ``1.5d``, ``NaN``, ``Infinity``); otherwise 0.0."""
     c = _c(col)
-    core = F.regexp_replace(c, r"^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$", "")
+    core = F.regexp_replace(c, r"\A[\x{00}-\x{20}]+|[\x{00}-\x{20}]+\z", "")
     return F.coalesce(F.when(c.rlike(_DOUBLE_TEXT), core.try_cast("double")), F.lit(0.0))
 
 

@@ -45,8 +45,8 @@ def split_drop_trailing(col: Column | str, sep: str) -> Column:
     q = _quote(sep)
     return (
         F.when(c == "", F.array(F.lit("")))
-        .when(c.rlike("^(" + q + ")+$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(c, "(" + q + ")+$", ""), q, -1))
+        .when(c.rlike("\\A(" + q + ")+\\z"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(c, "(" + q + ")+\\z", ""), q, -1))
     )
 
 

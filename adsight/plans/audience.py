@@ -11,6 +11,7 @@ from adsight.operators import profiles as prof
 from adsight.operators.ids import all_ids, identified_rows, primary_id
 from adsight.operators.tags import PROFILE_TAGGERS, sum_tags, tag_rows
 from adsight.plans.ingest import app_dictionary, publish_dictionary, stop_word_set
+from adsight.plans.sqltext import ALL_IDS, HAS_ID, PRIMARY_ID, tag_profile_sql, tag_rows_sql
 from adsight.session import scratch_path
 from adsight.sources import sinks
 from adsight.sources.tables import load_log, read_table
@@ -189,3 +190,29 @@ def profile_store_day_overwrite(spark: SparkSession, data_dir: str,
     sinks.write_day(existing, store)
     save_daily_profiles(daily_id_set_profiles(spark, data_dir, day), store)
     return spark.read.schema(STORE_SCHEMA).parquet(store)
+
+
+# ---------------------------------------------------------------- SQL restatements
+
+PRIMARY_USER_IDS_SQL = f"SELECT sessionid, {PRIMARY_ID} AS user_id FROM ad_log WHERE {HAS_ID}"
+ALL_USER_IDS_SQL = f"SELECT sessionid, {ALL_IDS} AS user_ids FROM ad_log WHERE {HAS_ID}"
+SLOT_NAME_TAGS_SQL = tag_profile_sql(["slot_name"])
+SLOT_TYPE_TAGS_SQL = tag_profile_sql(["slot_type"])
+APP_TAGS_SQL = tag_profile_sql(["app"])
+CHANNEL_TAGS_SQL = tag_profile_sql(["channel"])
+OS_TAGS_SQL = tag_profile_sql(["os"])
+NETWORK_TAGS_SQL = tag_profile_sql(["network"])
+CARRIER_TAGS_SQL = tag_profile_sql(["carrier"])
+KEYWORD_TAGS_SQL = tag_profile_sql(["keyword"])
+REGION_TAGS_SQL = tag_profile_sql(["region"])
+USER_TAG_PROFILES_SQL = tag_profile_sql(PROFILE_TAGGERS)
+PUBLISHED_DICT_PROFILES_SQL = USER_TAG_PROFILES_SQL
+ROW_TAGS_SQL = (tag_rows_sql(PROFILE_TAGGERS, keys="sessionid, user_id")
+                + "\nSELECT sessionid, user_id, tag, 1::BIGINT AS weight FROM tags")
+PACKED_USER_PROFILES_SQL = f"""WITH p AS ({USER_TAG_PROFILES_SQL})
+SELECT user_id, string_agg(tag || ',' || weight, ',' ORDER BY tag) AS tags FROM p GROUP BY user_id"""
+PROFILE_PREVIEW_SQL = f"""WITH q AS ({PACKED_USER_PROFILES_SQL})
+SELECT (row_number() OVER (ORDER BY user_id))::INT AS rank, user_id, tags
+FROM q ORDER BY user_id LIMIT 20"""
+TAG_AUDIENCE_SIZES_SQL = f"""WITH p AS ({USER_TAG_PROFILES_SQL})
+SELECT tag, count(*)::BIGINT AS users, sum(weight)::BIGINT AS weight FROM p GROUP BY tag"""

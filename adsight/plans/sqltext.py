@@ -21,7 +21,7 @@ HAS_ID = "(" + " OR ".join(nb(c) for c, _ in ID_PRIORITY) + ")"
 PRIMARY_ID = "coalesce(" + ", ".join(
     f"CASE WHEN {nb(c)} THEN '{p}' || {c} END" for c, p in ID_PRIORITY) + ")"
 ALL_IDS = "list_filter([" + ", ".join(
-    f"CASE WHEN {nb(c)} THEN '{p} : ' || {c} END" for c, p in ID_PRIORITY) + "], x -> x IS NOT NULL)"
+    f"CASE WHEN {nb(c)} THEN '{p} : ' || {c} END" for c, p in ID_PRIORITY) + "], lambda x: x IS NOT NULL)"
 
 
 def _money(cond: str, col: str) -> str:
@@ -52,3 +52,55 @@ def funnel_aggregates(rule: str) -> str:
         _money(paid, "adpayment") + " AS cost",
     ]
     return ",\n       ".join(parts)
+
+
+DICTIONARY = """
+dict AS (
+  SELECT appid, arg_max(appname, line_no) AS appname FROM (
+    SELECT line_no, f[5] AS appid, f[2] AS appname FROM (
+      SELECT line_no, string_split(line, chr(9)) AS f FROM app_dict_lines) WHERE len(f) >= 5)
+  WHERE appid <> '' GROUP BY appid)"""
+
+
+def utf16_len(x: str) -> str:
+    return f"(length({x}) + length(regexp_replace({x}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+_TAG_SELECTS = {
+    "slot_name": f"SELECT {{k}}, 'LN' || adspacetypename AS tag FROM base WHERE {nb('adspacetypename')}",
+    "slot_type": "SELECT {k}, CASE WHEN adspacetype BETWEEN 1 AND 9 THEN 'LC0' || adspacetype "
+                 "ELSE 'LC' || adspacetype END AS tag FROM base WHERE adspacetype >= 1",
+    "app": f"SELECT {{k}}, 'APP' || CASE WHEN {nb('appname')} THEN appname "
+           f"ELSE coalesce(dict_name, appid) END AS tag FROM base "
+           f"WHERE {nb('appname')} OR {nb('appid')}",
+    "channel": "SELECT {k}, 'CN' || adplatformproviderid AS tag FROM base "
+               "WHERE adplatformproviderid IS NOT NULL",
+    "os": "SELECT {k}, CASE client WHEN 1 THEN 'AndroidD00010001' WHEN 2 THEN 'IOSD00010002' "
+          "WHEN 3 THEN 'WinPhoneD00010003' ELSE '_其他D00010004' END AS tag FROM base",
+    "network": "SELECT {k}, CASE networkmannername WHEN 'Wifi' THEN 'WIFI D00020001' "
+               "WHEN '4G' THEN 'WIFI D00020002' WHEN '3G' THEN 'WIFI D00020003' "
+               "WHEN '2G' THEN 'WIFI D00020004' ELSE '_D00020005' END AS tag FROM base",
+    "carrier": "SELECT {k}, CASE ispname WHEN '移动' THEN '移动 D00030001' "
+               "WHEN '联通' THEN '联通 D00030002' WHEN '电信' THEN '电信 D00030003' "
+               "ELSE '_ D00030004' END AS tag FROM base",
+    "keyword": "SELECT {k}, 'K' || w AS tag FROM (SELECT {k}, unnest(string_split(keywords, '|')) "
+               "AS w FROM base WHERE keywords IS NOT NULL) "
+               f"WHERE {utf16_len('w')} BETWEEN 3 AND 8 AND w NOT IN (SELECT word FROM stop_words)",
+    "region": f"SELECT {{k}}, 'ZP' || provincename AS tag FROM base WHERE {nb('provincename')} "
+              f"UNION ALL SELECT {{k}}, 'ZC' || cityname AS tag FROM base WHERE {nb('cityname')}",
+}
+
+PROFILE_TAGGERS = ("slot_name", "app", "channel", "os", "network", "carrier", "keyword", "region")
+
+
+def tag_rows_sql(taggers, keys: str = "user_id", key_expr: str = PRIMARY_ID) -> str:
+    """Statement of the tag rows ``(keys..., tag)`` of identified rows (weight 1 each)."""
+    body = "\n  UNION ALL ".join(_TAG_SELECTS[t].replace("{k}", keys) for t in taggers)
+    return f"""WITH {DICTIONARY},
+base AS (SELECT l.*, {key_expr} AS user_id, d.appname AS dict_name
+         FROM ad_log l LEFT JOIN dict d ON l.appid = d.appid WHERE {HAS_ID}),
+tags AS ({body})"""
+
+
+def tag_profile_sql(taggers) -> str:
+    return tag_rows_sql(taggers) + "\nSELECT user_id, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL"
