@@ -42,7 +42,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     low = sym.groupBy("u").agg(F.min("v").alias("mv"))
     low = low.select("u", F.least("u", "mv").alias("m"))
     up = sym.where(F.col("v") > F.col("u"))
-    return up.join(low, "u").select(F.col("v").alias("big"), F.col("m").alias("small")).distinct()
+    # Repeated edges are left in: the small-star step that follows removes them.
+    return up.join(low, "u").select(F.col("v").alias("big"), F.col("m").alias("small"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
