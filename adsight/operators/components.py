@@ -10,9 +10,9 @@ smallest vertex, which becomes the label.
 No neighbour lists are ever collected: a vertex's smallest neighbour is a ``min``
 aggregate with a map-side partial, so a hub with millions of edges costs one row per task
 in the shuffle. Joins against per-vertex minima are equi-joins that adaptive execution
-splits when one vertex is hot. The edge table is checkpointed every round (to the
-session's checkpoint folder) so lineage stays short and a lost executor only redoes the
-current round.
+splits when one vertex is hot. The edge table is written to the session's checkpoint
+folder every round, so lineage stays short and a lost executor only redoes the current
+round.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adsight.session import materialize
+
 
 class ComponentsDidNotConverge(RuntimeError):
     pass
@@ -74,11 +76,11 @@ def _is_star_forest(e: DataFrame) -> bool:
 def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Run large-star / small-star until every component is a star; returns the star edges
     ``(big, small)`` where ``small`` is the smallest vertex of ``big``'s component."""
-    e = _undirected(edges).checkpoint()
+    e = materialize(_undirected(edges), "components-edges")
     for _ in range(max_rounds):
         if _is_star_forest(e):
             return e
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)), "components-edges")
     if _is_star_forest(e):
         return e
     raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")

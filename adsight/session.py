@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,3 +39,15 @@ def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Cuts lineage like a reliable checkpoint but computes the data once (a checkpoint of an
+    uncached plan runs it twice: once for the action, once to write). The written table
+    is on shared storage, so losing an executor later does not lose it.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
