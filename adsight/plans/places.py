@@ -27,7 +27,7 @@ def geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_geocode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored geocoder answers that succeeded and carry a result."""
     valid = geocoder.valid_responses(read_table(spark, data_dir, "geo_responses"))
-    return valid.select("geohash", "location", "fetched_at")
+    return valid.select("geohash", "location", F.col("fetched_at").cast("timestamp"))
 
 
 VALID_GEOCODE_RESPONSES_SQL = """
@@ -44,7 +44,7 @@ WHERE json_valid(response)
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = geocoder.valid_responses(read_table(spark, data_dir, "geo_responses"))
-    return valid.select("geohash", "fetched_at", "response",
+    return valid.select("geohash", F.col("fetched_at").cast("timestamp"), "response",
                         geocoder.business_areas("_regeocode").alias("areas"))
 
 

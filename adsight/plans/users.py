@@ -9,6 +9,7 @@ from adsight.operators import identity
 from adsight.operators.components import connected_components
 from adsight.operators.profiles import first_rows, packed_tags
 from adsight.plans.ingest import app_dictionary, stop_word_set
+from adsight.plans.sqltext import ALL_IDS, HAS_ID
 from adsight.sources.tables import load_log, read_table
 
 
@@ -118,3 +119,33 @@ def graph_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.groupBy("component").agg(
         F.sort_array(F.collect_list(F.struct("id", "name", "age"))).alias("members")
     )
+
+
+# ---------------------------------------------------------------- SQL restatements
+
+_ID_LISTS = f"SELECT {ALL_IDS} AS ids FROM ad_log WHERE {HAS_ID}"
+IDENTITY_EDGES_SQL = f"""
+SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({_ID_LISTS})
+"""
+# Reachability by a recursive union (terminates on cycles because UNION removes repeats).
+IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({IDENTITY_EDGES_SQL}),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+reach(id, root) AS (SELECT a, a FROM u UNION SELECT u.b, reach.root FROM reach JOIN u ON reach.id = u.a)
+SELECT id, min(root) AS component FROM reach GROUP BY id
+"""
+GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE u AS (SELECT src AS a, dst AS b FROM graph_links UNION SELECT dst, src FROM graph_links
+                     UNION SELECT id, id FROM graph_nodes),
+reach(id, root) AS (SELECT a, a FROM u UNION SELECT u.b, reach.root FROM reach JOIN u ON reach.id = u.a)
+SELECT r.id, min(r.root) AS component, bool_or(n.id IS NOT NULL) AS has_node
+FROM reach r LEFT JOIN graph_nodes n ON n.id = r.id GROUP BY r.id
+"""
+IDENTITY_HUB_IDS_SQL = f"""
+WITH l AS ({_ID_LISTS}),
+x AS (SELECT unnest(ids) AS id, ids FROM l),
+p AS (SELECT DISTINCT id, unnest(ids) AS partner FROM x),
+n AS (SELECT id, count(*) FILTER (WHERE partner <> id)::BIGINT AS partners FROM p GROUP BY id),
+r AS (SELECT id, count(*)::BIGINT AS rows FROM x GROUP BY id)
+SELECT n.id, n.partners, r.rows FROM n JOIN r USING (id) WHERE n.partners >= 50
+"""
