@@ -137,3 +137,15 @@ def merge_partials() -> list[Column]:
         exact = F.coalesce(F.sum(f"{name}_exact").cast("double") / 1000.0, F.lit(0.0))
         out.append(F.when(lossy, F.sum(f"{name}_plain")).otherwise(exact).alias(name))
     return out
+
+
+def join_reports(reports: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join of partial reports on ``keys`` (rows with a NULL key drop out).
+
+    Used when measures come from separate aggregates; computing all measures in one
+    aggregate (``funnel_report``) gives the same rows with one scan and one shuffle.
+    """
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.join(r, list(keys), "inner")
+    return out

@@ -86,6 +86,13 @@ def vertices(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
     return placed.unionByName(never_first)
 
 
+def attach_components(df: DataFrame, comps: DataFrame, id_col: str = "id") -> DataFrame:
+    """Rows of ``df`` with the ``component`` of their vertex ``id_col`` (inner join on the
+    one-row-per-vertex label table)."""
+    labels = comps.select(F.col("id").alias(id_col), "component")
+    return df.join(labels, id_col)
+
+
 def unified_profiles(log: DataFrame, comps: DataFrame, dictionary: DataFrame,
                      stop_words: DataFrame, area_cache: DataFrame) -> DataFrame:
     """``(component, tag, weight)``: tags summed over every row of a merged user.
@@ -94,8 +101,7 @@ def unified_profiles(log: DataFrame, comps: DataFrame, dictionary: DataFrame,
     the final aggregate see one row per (identifier, tag), not one per log row.
     """
     per_first = first_id_tags(log, dictionary, stop_words, area_cache)
-    labels = comps.select(F.col("id").alias("first_id"), "component")
-    joined = per_first.join(labels, "first_id")
+    joined = attach_components(per_first, comps, "first_id")
     return sum_tags(joined.select("component", "tag", "weight"), ["component"])
 
 

@@ -145,10 +145,13 @@ UNIFIED_TAGGERS = ("slot_name", "app", "os", "network", "carrier", "keyword", "r
 ID_SET_TAGGERS = PROFILE_TAGGERS + ("business_area",)
 
 
-def prepare(rows: DataFrame, taggers: Sequence[str], dictionary: DataFrame | None = None,
+Tagger = str | Callable[[], Column]
+
+
+def prepare(rows: DataFrame, taggers: Sequence[Tagger], dictionary: DataFrame | None = None,
             area_cache: DataFrame | None = None) -> DataFrame:
     """Join on the side columns the chosen taggers read."""
-    unknown = set(taggers) - set(TAGGERS)
+    unknown = {t for t in taggers if isinstance(t, str)} - set(TAGGERS)
     if unknown:
         raise ValueError(f"unknown taggers: {sorted(unknown)}")
     if "app" in taggers:
@@ -164,12 +167,17 @@ def prepare(rows: DataFrame, taggers: Sequence[str], dictionary: DataFrame | Non
     return rows
 
 
-def tag_array(taggers: Sequence[str], extra: Sequence[Column] = ()) -> Column:
-    """All tags of a prepared row, concatenated in tagger order, repeats kept."""
-    return F.concat(*[TAGGERS[t]() for t in taggers], *extra)
+def tag_array(taggers: Sequence[Tagger], extra: Sequence[Column] = ()) -> Column:
+    """All tags of a prepared row, concatenated in tagger order, repeats kept.
+
+    A tagger is a built-in name or a function returning an ``array<struct<tag, weight,
+    stop_key>>`` Column built from the row's columns (``TAG_STRUCT``).
+    """
+    arrays = [TAGGERS[t]() if isinstance(t, str) else t().cast(TAG_STRUCT) for t in taggers]
+    return F.concat(*arrays, *extra)
 
 
-def tag_rows(rows: DataFrame, keys: Sequence[str], taggers: Sequence[str],
+def tag_rows(rows: DataFrame, keys: Sequence[str], taggers: Sequence[Tagger],
              dictionary: DataFrame | None = None, stop_words: DataFrame | None = None,
              area_cache: DataFrame | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """One row ``(*keys, tag, weight)`` per tag produced for each input row.
