@@ -75,14 +75,15 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Run large-star / small-star until every component is a star; returns the star edges
-    ``(big, small)`` where ``small`` is the smallest vertex of ``big``'s component."""
-    e = materialize(_undirected(edges), "components-edges")
+    ``(big, small)`` where ``small`` is the smallest vertex of ``big``'s component.
+
+    ``edges`` should be cheap to read (a written table): the first round reads it.
+    """
+    e = _undirected(edges)
     for _ in range(max_rounds):
+        e = materialize(_small_star(_large_star(e)), "components-edges")
         if _is_star_forest(e):
             return e
-        e = materialize(_small_star(_large_star(e)), "components-edges")
-    if _is_star_forest(e):
-        return e
     raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
 
 
@@ -92,13 +93,16 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
 
     ``edges`` has columns ``src`` and ``dst`` (direction, repeats and self-loops do not
     matter); ``vertices`` (column ``id``) adds vertices without edges. Ids may be of any
-    orderable type; strings compare in code-point order.
+    orderable type; strings compare in code-point order. The input edges are written once
+    so the rounds and the final vertex list do not recompute them.
     """
-    stars = star_edges(edges, max_rounds)
-    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    raw = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    raw = materialize(raw.distinct(), "components-input")
+    stars = star_edges(raw, max_rounds)
+    ends = raw.select(F.col("src").alias("id")).unionByName(raw.select(F.col("dst").alias("id")))
     if vertices is not None:
-        ends = ends.unionByName(vertices.select("id"))
-    ids = ends.where(F.col("id").isNotNull()).distinct()
+        ends = ends.unionByName(vertices.select("id").where(F.col("id").isNotNull()))
+    ids = ends.distinct()
     labels = stars.select(F.col("big").alias("id"), F.col("small").alias("_label"))
     return ids.join(labels, "id", "left").select(
         "id", F.coalesce("_label", "id").alias("component")

@@ -48,8 +48,15 @@ def edges(log: DataFrame) -> DataFrame:
 
 def components(log: DataFrame) -> DataFrame:
     """``(id, component)`` for every identifier, the label being the smallest identifier
-    of its merged user."""
-    return connected_components(edges(log))
+    of its merged user.
+
+    A row connects all its identifiers, so linking each to the smallest of its list gives
+    the same components as the first-identifier star, and starts the rounds closer to
+    the final stars.
+    """
+    lists = id_list_counts(log)
+    links = lists.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst"))
+    return connected_components(links.distinct())
 
 
 def id_tags() -> Column:
