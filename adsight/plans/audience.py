@@ -11,7 +11,14 @@ from adsight.operators import profiles as prof
 from adsight.operators.ids import all_ids, identified_rows, primary_id
 from adsight.operators.tags import PROFILE_TAGGERS, sum_tags, tag_rows
 from adsight.plans.ingest import app_dictionary, publish_dictionary, stop_word_set
-from adsight.plans.sqltext import ALL_IDS, HAS_ID, PRIMARY_ID, tag_profile_sql, tag_rows_sql
+from adsight.plans.sqltext import (
+    ALL_IDS,
+    HAS_ID,
+    PRIMARY_ID,
+    tag_profile_sql,
+    tag_rows_sql,
+    tag_rows_with_areas_sql,
+)
 from adsight.session import scratch_path
 from adsight.sources import sinks
 from adsight.sources.tables import load_log, read_table
@@ -216,3 +223,10 @@ SELECT (row_number() OVER (ORDER BY user_id))::INT AS rank, user_id, tags
 FROM q ORDER BY user_id LIMIT 20"""
 TAG_AUDIENCE_SIZES_SQL = f"""WITH p AS ({USER_TAG_PROFILES_SQL})
 SELECT tag, count(*)::BIGINT AS users, sum(weight)::BIGINT AS weight FROM p GROUP BY tag"""
+BUSINESS_AREA_TAGS_SQL = (tag_rows_with_areas_sql(["business_area"], "user_id", PRIMARY_ID)
+                          + "\nSELECT user_id, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL")
+ID_SET_PROFILES_SQL = (
+    tag_rows_with_areas_sql(
+        ["slot_name", "app", "channel", "os", "network", "carrier", "keyword", "region",
+         "business_area"], "user_id", ALL_IDS)
+    + "\nSELECT user_id AS user_ids, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL")

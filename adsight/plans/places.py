@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adsight.operators import geo
 from adsight.operators.ids import has_identifier, primary_id
+from adsight.plans.sqltext import HAS_ID, PRIMARY_ID, nb, with_cells
 from adsight.schema import ID_COLUMNS
 from adsight.session import scratch_path
 from adsight.sources import geocoder, sinks
@@ -112,3 +113,30 @@ def business_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.groupBy("area").agg(
         F.sum("rows").cast("long").alias("rows"), F.count_distinct("user_id").alias("users")
     )
+
+
+# ---------------------------------------------------------------- SQL restatements
+
+IN_BOUNDS_ROWS_SQL = f"SELECT sessionid, long, lat, inb AS in_bounds FROM ({with_cells('ad_log')})"
+GEO_CELLS_SQL = f"""
+SELECT cell AS geohash, count(*)::BIGINT AS rows FROM ({with_cells('ad_log')}) WHERE inb GROUP BY 1
+"""
+AREA_LOOKUP_SQL = f"""
+SELECT l.sessionid, l.cell AS geohash, c.areas
+FROM ({with_cells('ad_log')}) l LEFT JOIN area_cache c ON c.geohash = l.cell WHERE l.inb
+"""
+UNCACHED_GEO_CELLS_SQL = f"""
+WITH l AS (SELECT cell, x, y FROM ({with_cells('ad_log')}) WHERE inb),
+p AS (SELECT cell, min({{'long': x, 'lat': y}}) AS m FROM l GROUP BY cell)
+SELECT cell AS geohash, m.long AS long, m.lat AS lat FROM p
+WHERE cell NOT IN (SELECT geohash FROM area_cache WHERE areas IS NOT NULL AND len(areas) > 0)
+"""
+BUSINESS_AREA_COUNTS_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN {HAS_ID} THEN {PRIMARY_ID} END AS user_id
+           FROM ({with_cells('ad_log')}) WHERE inb),
+a AS (SELECT DISTINCT l.rid, l.user_id, t.a AS area
+      FROM (SELECT row_number() OVER () AS rid, * FROM l) l
+      JOIN area_cache c ON c.geohash = l.cell, unnest(c.areas) AS t(a)
+      WHERE {nb('t.a')})
+SELECT area, count(*)::BIGINT AS rows, count(DISTINCT user_id)::BIGINT AS users FROM a GROUP BY area
+"""

@@ -104,3 +104,56 @@ tags AS ({body})"""
 
 def tag_profile_sql(taggers) -> str:
     return tag_rows_sql(taggers) + "\nSELECT user_id, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL"
+
+
+# ---------------------------------------------------------------- locations
+
+_JAVA_DOUBLE_RE = ("^[\\x00-\\x20]*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+                   "([eE][+-]?[0-9]+)?[fFdD]?)[\\x00-\\x20]*$")
+
+
+def jdouble(x: str) -> str:
+    """Text read as a JVM double; unreadable text is 0."""
+    core = f"regexp_replace(regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '[fFdD]$', '')"
+    return (f"coalesce(CASE WHEN regexp_full_match(coalesce({x}, ''), '{_JAVA_DOUBLE_RE}') "
+            f"THEN TRY_CAST({core} AS DOUBLE) END, 0.0)")
+
+
+def _slice(v: str, lo: float, span: float) -> str:
+    w = span / 2 ** 20
+    q = f"CAST(floor(({v} - ({lo})) / {w!r}) AS BIGINT)"
+    return (f"least(greatest({q} - CAST({v} < ({lo}) + {q} * {w!r} AS INT) "
+            f"+ CAST({v} >= ({lo}) + ({q} + 1) * {w!r} AS INT), 0), 1048575)")
+
+
+GEOHASH_CHARS = "0123456789bcdefghjkmnpqrstuvwxyz"
+
+
+def with_cells(source: str) -> str:
+    """``source`` rows plus ``x``, ``y`` (coordinates), ``inb`` (in the country box) and
+    ``cell`` (8-character geohash of in-bounds rows)."""
+    parsed = f"SELECT *, {jdouble('long')} AS x, {jdouble('lat')} AS y FROM {source}"
+    boxed = f"SELECT *, (x BETWEEN 73 AND 135 AND y BETWEEN 3 AND 54) AS inb FROM ({parsed})"
+    idx = f"SELECT *, {_slice('x', -180.0, 360.0)} AS xi, {_slice('y', -90.0, 180.0)} AS yi FROM ({boxed})"
+    code = ("list_sum([(((xi >> j) & 1) << (2 * j + 1)) | (((yi >> j) & 1) << (2 * j)) "
+            "for j in range(20)])")
+    coded = f"SELECT *, {code} AS zc FROM ({idx})"
+    chars = (f"array_to_string([substr('{GEOHASH_CHARS}', CAST(((zc >> (35 - 5 * k)) & 31) AS INT) + 1, 1) "
+             "for k in range(8)], '')")
+    return f"SELECT * EXCLUDE (xi, yi, zc), CASE WHEN inb THEN {chars} END AS cell FROM ({coded})"
+
+
+_TAG_SELECTS["business_area"] = (
+    "SELECT {k}, a AS tag FROM (SELECT {k}, unnest(areas) AS a FROM base WHERE areas IS NOT NULL) "
+    f"WHERE {nb('a')}")
+
+
+def tag_rows_with_areas_sql(taggers, keys: str, key_expr: str) -> str:
+    """Tag rows where ``base`` also carries the cached ``areas`` of the row's cell."""
+    body = "\n  UNION ALL ".join(_TAG_SELECTS[t].replace("{k}", keys) for t in taggers)
+    return f"""WITH {DICTIONARY},
+celled AS ({with_cells('ad_log')}),
+base AS (SELECT l.*, {key_expr} AS user_id, d.appname AS dict_name, c.areas
+         FROM celled l LEFT JOIN dict d ON l.appid = d.appid
+         LEFT JOIN area_cache c ON c.geohash = l.cell WHERE {HAS_ID}),
+tags AS ({body})"""
