@@ -75,3 +75,5 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"
+
+APP_DICT_PUBLISH_SQL = APP_DICTIONARY_SQL

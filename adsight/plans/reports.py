@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adsight.functions.text import as_text
 from adsight.operators import funnel, labels
 from adsight.operators.ids import has_identifier, primary_id
-from adsight.plans.sqltext import HAS_ID, PRIMARY_ID, funnel_aggregates, txt
+from adsight.plans.sqltext import DICTIONARY, HAS_ID, PRIMARY_ID, funnel_aggregates, nb, txt
 from adsight.schema import ID_COLUMNS
 from adsight.sources import sinks
 from adsight.sources.lookups import app_dictionary
@@ -300,3 +300,46 @@ def app_user_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy(as_text("appid").alias("appid")).agg(
         F.approx_count_distinct("user_id", REACH_SKETCH_RSD).cast("double").alias("users_estimate")
     )
+
+
+APP_NAME_RESOLUTION_SQL = f"""
+WITH {DICTIONARY}
+SELECT l.sessionid,
+  CASE WHEN {txt('l.appname')} = '' AND {txt('l.appid')} <> '' THEN coalesce(d.appname, '其他')
+       ELSE {txt('l.appname')} END AS app_report,
+  CASE WHEN {txt('l.appname')} IN ('其他', '未知') THEN d.appname ELSE {txt('l.appname')} END AS app_media,
+  CASE WHEN {nb('l.appname')} THEN l.appname WHEN {nb('l.appid')} THEN coalesce(d.appname, l.appid) END
+    AS app_tag
+FROM ad_log l LEFT JOIN dict d ON l.appid = d.appid
+"""
+
+
+def _row_rule_sql(rule: str) -> str:
+    billable = "iseffective = 1 AND isbilling = 1"
+    if rule == "bid":
+        raw, valid, ad = "processnode IN (1,2,3)", "processnode IN (2,3)", "processnode = 3"
+        win = f"{billable} AND isbid = 1 AND adorderid <> 0"
+        paid = win
+    else:
+        raw, valid = "processnode >= 1", "processnode >= 2"
+        ad = "processnode >= 3" if rule == "win" else "processnode = 3"
+        win = f"{billable} AND iswin = 1 AND adorderid <> 0"
+        paid = f"{billable} AND iswin = 1"
+
+    def flag(c):
+        return f"(CASE WHEN {c} THEN 1 ELSE 0 END)::BIGINT"
+
+    return f"""SELECT sessionid, '{rule}' AS rule,
+  {flag(f'requestmode = 1 AND {raw}')} AS raw_requests,
+  {flag(f'requestmode = 1 AND {valid}')} AS valid_requests,
+  {flag(f'requestmode = 1 AND {ad}')} AS ad_requests,
+  {flag('requestmode = 2 AND iseffective = 1')} AS impressions,
+  {flag('requestmode = 3 AND iseffective = 1')} AS clicks,
+  {flag(f'{billable} AND isbid = 1')} AS bids,
+  {flag(win)} AS wins,
+  CASE WHEN {paid} THEN winprice / 1000.0 ELSE 0.0 END AS spend,
+  CASE WHEN {paid} THEN adpayment / 1000.0 ELSE 0.0 END AS cost
+FROM ad_log"""
+
+
+ROW_FUNNEL_MEASURES_SQL = "\nUNION ALL\n".join(_row_rule_sql(r) for r in funnel.RULES)

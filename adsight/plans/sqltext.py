@@ -93,17 +93,19 @@ _TAG_SELECTS = {
 PROFILE_TAGGERS = ("slot_name", "app", "channel", "os", "network", "carrier", "keyword", "region")
 
 
-def tag_rows_sql(taggers, keys: str = "user_id", key_expr: str = PRIMARY_ID) -> str:
+def tag_rows_sql(taggers, keys: str = "user_id", key_expr: str = PRIMARY_ID,
+                 source: str = "ad_log") -> str:
     """Statement of the tag rows ``(keys..., tag)`` of identified rows (weight 1 each)."""
     body = "\n  UNION ALL ".join(_TAG_SELECTS[t].replace("{k}", keys) for t in taggers)
     return f"""WITH {DICTIONARY},
 base AS (SELECT l.*, {key_expr} AS user_id, d.appname AS dict_name
-         FROM ad_log l LEFT JOIN dict d ON l.appid = d.appid WHERE {HAS_ID}),
+         FROM {source} l LEFT JOIN dict d ON l.appid = d.appid WHERE {HAS_ID}),
 tags AS ({body})"""
 
 
-def tag_profile_sql(taggers) -> str:
-    return tag_rows_sql(taggers) + "\nSELECT user_id, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL"
+def tag_profile_sql(taggers, source: str = "ad_log") -> str:
+    return (tag_rows_sql(taggers, source=source)
+            + "\nSELECT user_id, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL")
 
 
 # ---------------------------------------------------------------- locations
@@ -148,12 +150,45 @@ _TAG_SELECTS["business_area"] = (
     f"WHERE {nb('a')}")
 
 
-def tag_rows_with_areas_sql(taggers, keys: str, key_expr: str) -> str:
-    """Tag rows where ``base`` also carries the cached ``areas`` of the row's cell."""
+def tag_rows_with_areas_sql(taggers, keys: str, key_expr: str, extra: str = "") -> str:
+    """Tag rows where ``base`` also carries the cached ``areas`` of the row's cell;
+    ``extra`` is added to the union (a select over ``base``)."""
     body = "\n  UNION ALL ".join(_TAG_SELECTS[t].replace("{k}", keys) for t in taggers)
+    if extra:
+        body += "\n  UNION ALL " + extra
     return f"""WITH {DICTIONARY},
 celled AS ({with_cells('ad_log')}),
 base AS (SELECT l.*, {key_expr} AS user_id, d.appname AS dict_name, c.areas
          FROM celled l LEFT JOIN dict d ON l.appid = d.appid
          LEFT JOIN area_cache c ON c.geohash = l.cell WHERE {HAS_ID}),
 tags AS ({body})"""
+
+
+# ---------------------------------------------------------------- raw log lines
+
+_FULL_WIDTH = "０１２３４５６７８９"
+
+
+def jint(x: str) -> str:
+    """Text read as a JVM int (sign and digits, full-width digits allowed); otherwise 0."""
+    t = f"translate({x}, '{_FULL_WIDTH}', '0123456789')"
+    return (f"coalesce(CASE WHEN regexp_full_match(coalesce({t}, ''), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({t} AS INTEGER) END, 0)")
+
+
+def parsed_lines(source: str, col: str) -> str:
+    """Typed log columns from raw lines in ``source``.``col`` (complete lines only)."""
+    from adsight.schema import LOG_FIELDS
+
+    cols = []
+    for i, (name, kind) in enumerate(LOG_FIELDS):
+        raw = f"f[{i + 1}]"
+        if kind == "i":
+            cols.append(f"{jint(raw)} AS {name}")
+        elif kind == "d":
+            cols.append(f"{jdouble(raw)} AS {name}")
+        else:
+            cols.append(f"{raw} AS \"{name}\"")
+    split = (f"SELECT string_split({col}, ',') AS f FROM {source} "
+             f"WHERE {col} IS NOT NULL AND len(string_split({col}, ',')) >= 85 AND length({col}) >= 85")
+    return f"SELECT {', '.join(cols)} FROM ({split})"

@@ -9,7 +9,7 @@ from adsight.operators import identity
 from adsight.operators.components import connected_components
 from adsight.operators.profiles import first_rows, packed_tags
 from adsight.plans.ingest import app_dictionary, stop_word_set
-from adsight.plans.sqltext import ALL_IDS, HAS_ID
+from adsight.plans.sqltext import ALL_IDS, HAS_ID, tag_rows_with_areas_sql
 from adsight.sources.tables import load_log, read_table
 
 
@@ -149,3 +149,44 @@ n AS (SELECT id, count(*) FILTER (WHERE partner <> id)::BIGINT AS partners FROM
 r AS (SELECT id, count(*)::BIGINT AS rows FROM x GROUP BY id)
 SELECT n.id, n.partners, r.rows FROM n JOIN r USING (id) WHERE n.partners >= 50
 """
+
+_UNIFIED = ["slot_name", "app", "os", "network", "carrier", "keyword", "region", "business_area"]
+_PLACED = tag_rows_with_areas_sql(_UNIFIED, "user_id", f"({ALL_IDS})[1]") + f""",
+w AS (SELECT user_id AS id, tag, 1 AS weight FROM tags
+      UNION ALL SELECT user_id, unnest({ALL_IDS}), 0 FROM base)"""
+
+IDENTITY_VERTICES_SQL = _PLACED + f""",
+placed AS (SELECT id, tag, sum(weight)::BIGINT AS weight FROM w GROUP BY ALL),
+every AS (SELECT DISTINCT unnest({ALL_IDS}) AS id FROM ad_log WHERE {HAS_ID})
+SELECT * FROM placed
+UNION ALL SELECT id, NULL, 0::BIGINT FROM every WHERE id NOT IN (SELECT id FROM placed)
+"""
+UNIFIED_USER_PROFILES_SQL = _PLACED + f""",
+comps AS ({IDENTITY_COMPONENTS_SQL})
+SELECT c.component, w.tag, sum(w.weight)::BIGINT AS weight FROM w JOIN comps c ON c.id = w.id
+GROUP BY ALL
+"""
+UNIFIED_PACKED_PROFILES_SQL = f"""
+WITH p AS ({UNIFIED_USER_PROFILES_SQL}),
+comps AS ({IDENTITY_COMPONENTS_SQL}),
+m AS (SELECT component, list_sort(list(id)) AS members FROM comps GROUP BY 1),
+t AS (SELECT component, string_agg(tag || ',' || weight, ',' ORDER BY tag) AS tags FROM p GROUP BY 1)
+SELECT m.component, m.members, t.tags FROM m JOIN t USING (component)
+"""
+UNIFIED_PROFILE_PREVIEW_SQL = f"""
+WITH q AS ({UNIFIED_PACKED_PROFILES_SQL})
+SELECT (row_number() OVER (ORDER BY component))::INT AS rank, component, members, tags
+FROM q ORDER BY component LIMIT 20
+"""
+IDENTITY_COMPONENT_SIZES_SQL = f"""
+WITH comps AS ({IDENTITY_COMPONENTS_SQL}),
+r AS (SELECT ({ALL_IDS})[1] AS id FROM ad_log WHERE {HAS_ID}),
+m AS (SELECT component, count(*)::BIGINT AS members FROM comps GROUP BY 1),
+rr AS (SELECT c.component, count(*)::BIGINT AS rows FROM r JOIN comps c ON c.id = r.id GROUP BY 1)
+SELECT m.component, m.members, coalesce(rr.rows, 0)::BIGINT AS rows FROM m LEFT JOIN rr USING (component)
+"""
+GRAPH_COMPONENT_MEMBERS_SQL = f"""
+WITH c AS ({GRAPH_COMPONENTS_SQL})
+SELECT c.component, list({{'id': n.id, 'name': n.name, 'age': n.age}} ORDER BY n.id) AS members
+FROM graph_nodes n JOIN c ON c.id = n.id GROUP BY c.component
+"""
