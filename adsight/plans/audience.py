@@ -230,3 +230,13 @@ ID_SET_PROFILES_SQL = (
         ["slot_name", "app", "channel", "os", "network", "carrier", "keyword", "region",
          "business_area"], "user_id", ALL_IDS)
     + "\nSELECT user_id AS user_ids, tag, count(*)::BIGINT AS weight FROM tags GROUP BY ALL")
+DAILY_ID_SET_PROFILES_SQL = f"""
+WITH p AS ({ID_SET_PROFILES_SQL})
+SELECT array_to_string(user_ids, ',') AS user_id,
+       string_agg(tag || ',' || weight, ',' ORDER BY tag) AS tags, '{DEFAULT_PROFILE_DAY}' AS day
+FROM p GROUP BY user_ids
+"""
+PROFILE_STORE_DAY_OVERWRITE_SQL = f"""
+SELECT user_id, tags, day FROM profile_store WHERE day <> '{DEFAULT_PROFILE_DAY}'
+UNION ALL ({DAILY_ID_SET_PROFILES_SQL})
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsight.plans.sqltext import parsed_lines
 from adsight.session import scratch_path
 from adsight.sources import sinks
 from adsight.sources.log_text import ingest_lines, ingest_rejects
@@ -77,3 +78,4 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
 STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"
 
 APP_DICT_PUBLISH_SQL = APP_DICTIONARY_SQL
+LOG_INGEST_SQL = parsed_lines("log_lines", "line", keep=("line_id",))

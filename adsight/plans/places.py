@@ -140,3 +140,37 @@ a AS (SELECT DISTINCT l.rid, l.user_id, t.a AS area
       WHERE {nb('t.a')})
 SELECT area, count(*)::BIGINT AS rows, count(DISTINCT user_id)::BIGINT AS users FROM a GROUP BY area
 """
+
+_VALID = f"SELECT * FROM geo_responses WHERE {VALID_GEOCODE_RESPONSES_SQL.split('WHERE', 1)[1]}"
+_AREAS = f"""coalesce(list_filter(
+  [json_extract_string(x, '$.name') FOR x IN json_extract(response, '$.regeocode.addressComponent.businessAreas[*]')
+   IF json_type(x) = 'OBJECT' AND json_type(x, '$.name') = 'VARCHAR'],
+  lambda n: {nb('n')}), [])"""
+BUSINESS_AREAS_FROM_RESPONSES_SQL = f"""
+SELECT geohash, fetched_at, {_AREAS} AS areas FROM ({_VALID})
+"""
+AREA_CACHE_REFRESH_SQL = f"""
+WITH v AS (SELECT geohash, fetched_at, response, {_AREAS} AS areas FROM ({_VALID})),
+n AS (SELECT geohash, arg_max(areas, {{'t': fetched_at, 'r': response}}) AS areas FROM v GROUP BY 1)
+SELECT coalesce(c.geohash, n.geohash) AS geohash,
+       CASE WHEN c.areas IS NOT NULL AND len(c.areas) > 0 THEN c.areas
+            WHEN n.geohash IS NOT NULL THEN n.areas ELSE c.areas END AS areas
+FROM area_cache c FULL OUTER JOIN n ON c.geohash = n.geohash
+"""
+_POIS = f"""SELECT p FROM ({_VALID}), unnest(json_extract(response, '$.regeocode.pois[*]')) AS t(p)
+WHERE json_type(p) = 'OBJECT'"""
+POI_AREA_COUNTS_SQL = f"""
+SELECT businessarea, count(*)::BIGINT AS n FROM (
+  SELECT CASE json_type(p, '$.businessarea')
+           WHEN 'VARCHAR' THEN json_extract_string(p, '$.businessarea')
+           WHEN 'ARRAY' THEN json_extract(p, '$.businessarea')::VARCHAR END AS businessarea
+  FROM ({_POIS}))
+WHERE businessarea IS NOT NULL AND businessarea <> '' GROUP BY 1
+"""
+POI_TYPE_COUNTS_SQL = f"""
+WITH t AS (SELECT json_extract_string(p, '$.type') AS t FROM ({_POIS}) WHERE json_type(p, '$.type') = 'VARCHAR')
+SELECT type, count(*)::BIGINT AS n FROM (
+  SELECT unnest(CASE WHEN t = '' THEN [''] WHEN regexp_full_match(t, ';+') THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(t, ';+$', ''), ';') END) AS type FROM t)
+GROUP BY 1
+"""

@@ -176,8 +176,9 @@ def jint(x: str) -> str:
             f"THEN TRY_CAST({t} AS INTEGER) END, 0)")
 
 
-def parsed_lines(source: str, col: str) -> str:
-    """Typed log columns from raw lines in ``source``.``col`` (complete lines only)."""
+def parsed_lines(source: str, col: str, keep: tuple[str, ...] = ()) -> str:
+    """Typed log columns from raw lines in ``source``.``col`` (complete lines only),
+    after the ``keep`` columns."""
     from adsight.schema import LOG_FIELDS
 
     cols = []
@@ -189,6 +190,7 @@ def parsed_lines(source: str, col: str) -> str:
             cols.append(f"{jdouble(raw)} AS {name}")
         else:
             cols.append(f"{raw} AS \"{name}\"")
-    split = (f"SELECT string_split({col}, ',') AS f FROM {source} "
+    kept = "".join(f"{k}, " for k in keep)
+    split = (f"SELECT {kept}string_split({col}, ',') AS f FROM {source} "
              f"WHERE {col} IS NOT NULL AND len(string_split({col}, ',')) >= 85 AND length({col}) >= 85")
-    return f"SELECT {', '.join(cols)} FROM ({split})"
+    return f"SELECT {kept}{', '.join(cols)} FROM ({split})"

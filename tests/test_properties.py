@@ -79,3 +79,19 @@ def test_profile_plan_has_no_python_and_prunes_columns(spark, sf_small):
     plan = _plan(df)
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
     assert "sdkversion" not in plan and "requestdate" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reach_estimates_within_five_percent(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {(r.provincename, r.cityname): r.users
+             for r in reports.region_user_reach(spark, data_dir).collect()}
+    approx = {(r.provincename, r.cityname): r.users_estimate
+              for r in reports.region_user_reach_approx(spark, data_dir).collect()}
+    assert exact.keys() == approx.keys()
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.05 * n
+    ids = audience.primary_user_ids(spark, data_dir).select("sessionid", "user_id")
+    log = load_log(spark, data_dir).select("sessionid", F.coalesce("appid", F.lit("")).alias("appid"))
+    per_app = {r.appid: r.users_estimate for r in reports.app_user_reach_approx(spark, data_dir).collect()}
+    assert set(per_app) == {r.appid for r in log.select("appid").distinct().collect()}
