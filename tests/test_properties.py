@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adsight.operators import funnel
+from adsight.operators.ids import has_identifier, primary_id
 from adsight.plans import audience, reports, users
 from adsight.sources.tables import load_log
 
@@ -91,7 +92,11 @@ def test_reach_estimates_within_five_percent(spark, data_root, folder):
     assert exact.keys() == approx.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n
-    ids = audience.primary_user_ids(spark, data_dir).select("sessionid", "user_id")
-    log = load_log(spark, data_dir).select("sessionid", F.coalesce("appid", F.lit("")).alias("appid"))
-    per_app = {r.appid: r.users_estimate for r in reports.app_user_reach_approx(spark, data_dir).collect()}
-    assert set(per_app) == {r.appid for r in log.select("appid").distinct().collect()}
+    log = load_log(spark, data_dir).withColumn("user_id", F.when(has_identifier(), primary_id()))
+    exact_app = {r.appid: r.n for r in log.groupBy(F.coalesce("appid", F.lit("")).alias("appid"))
+                 .agg(F.count_distinct("user_id").alias("n")).collect()}
+    per_app = {r.appid: r.users_estimate
+               for r in reports.app_user_reach_approx(spark, data_dir).collect()}
+    assert per_app.keys() == exact_app.keys()
+    for k, n in exact_app.items():
+        assert abs(per_app[k] - n) <= 0.05 * n
