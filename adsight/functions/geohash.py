@@ -50,11 +50,45 @@ def _chunk(v: Column, total_bits: int, offset: int, width: int) -> Column:
     return F.shiftright(v, shift).bitwiseAND(F.lit((1 << width) - 1))
 
 
+def _slice_index_sql(x: str, lo: float, span: float, bits: int) -> str:
+    n = 1 << bits
+    width = repr(span / n)
+    q = f"CAST(floor(({x} - ({lo!r})) / {width}) AS BIGINT)"
+    below = f"CAST({x} < ({lo!r}) + CAST({q} AS DOUBLE) * {width} AS BIGINT)"
+    above = f"CAST({x} >= ({lo!r}) + CAST({q} + 1 AS DOUBLE) * {width} AS BIGINT)"
+    return f"least(greatest({q} - {below} + {above}, 0L), {n - 1}L)"
+
+
+def geohash_sql(lon: str, lat: str, precision: int = 8) -> str:
+    """SQL text of ``geohash`` for two SQL expressions (use column names)."""
+    if not 1 <= precision <= 12:
+        raise ValueError("precision must be between 1 and 12")
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    xi = _slice_index_sql(f"CAST({lon} AS DOUBLE)", -180.0, 360.0, lon_bits)
+    yi = _slice_index_sql(f"CAST({lat} AS DOUBLE)", -90.0, 180.0, lat_bits)
+    chars = []
+    for k in range(precision):
+        start = 5 * k
+        lon_used, lat_used = (start + 1) // 2, start // 2
+        if start % 2 == 0:
+            big = f"(shiftright({xi}, {lon_bits - lon_used - 3}) & 7)"
+            small = f"(shiftright({yi}, {lat_bits - lat_used - 2}) & 3)"
+        else:
+            big = f"(shiftright({yi}, {lat_bits - lat_used - 3}) & 7)"
+            small = f"(shiftright({xi}, {lon_bits - lon_used - 2}) & 3)"
+        chars.append(f"substr('{_CHUNK_TABLE}', CAST({big} * 4 + {small} + 1 AS INT), 1)")
+    return (f"CASE WHEN {lon} IS NOT NULL AND {lat} IS NOT NULL "
+            f"THEN concat({', '.join(chars)}) END")
+
+
 def geohash(lon: Column | str, lat: Column | str, precision: int = 8) -> Column:
     """Standard geohash text of a point, ``precision`` characters (1 to 12); NULL when a
     coordinate is NULL."""
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
+    if isinstance(lon, str) and isinstance(lat, str):
+        return F.expr(geohash_sql(f"`{lon}`", f"`{lat}`", precision))
     lon_c = F.col(lon) if isinstance(lon, str) else lon
     lat_c = F.col(lat) if isinstance(lat, str) else lat
     total = 5 * precision

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adsight.functions.sql import lit
+
 # Optional sign and decimal digits, nothing else (no spaces, no decimal point).
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 # Decimal floating-point text as the JVM reads it: optional surrounding ASCII control/space
@@ -26,6 +28,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+_TRIM_CONTROL = r"\A[\x{00}-\x{20}]+|[\x{00}-\x{20}]+\z"
+
+
+def java_int_sql(c: str) -> str:
+    """SQL text of ``java_int`` for the SQL expression ``c``."""
+    t = f"translate({c}, {lit(_FULL_WIDTH_DIGITS)}, {lit(_ASCII_DIGITS)})"
+    return f"coalesce(CASE WHEN {t} RLIKE {lit(_INT_TEXT)} THEN try_cast({t} AS INT) END, 0)"
+
+
+def java_double_sql(c: str) -> str:
+    """SQL text of ``java_double`` for the SQL expression ``c``."""
+    core = f"regexp_replace({c}, {lit(_TRIM_CONTROL)}, '')"
+    return (f"coalesce(CASE WHEN {c} RLIKE {lit(_DOUBLE_TEXT)} THEN try_cast({core} AS DOUBLE) END, "
+            f"CAST(0.0 AS DOUBLE))")
+
+
 def java_int(col: Column | str) -> Column:
     """Text to int: sign and digits only, inside the 32-bit range; otherwise 0."""
     t = F.translate(_c(col), _FULL_WIDTH_DIGITS, _ASCII_DIGITS)

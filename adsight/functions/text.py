@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adsight.functions.sql import ident, lit
+
 # A character that is not white space: not ASCII space / tab / line breaks / vertical tab,
 # not a Unicode space or separator (U+3000 included), not an ASCII file/group/record/unit
 # separator.
@@ -15,10 +17,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def not_blank_sql(c: str) -> str:
+    """SQL text of ``not_blank`` for the SQL expression ``c``."""
+    return f"coalesce(({c} != '' AND {c} RLIKE {lit(_NON_SPACE)}), false)"
+
+
 def not_blank(col: Column | str) -> Column:
     """True when the value holds at least one non-space character; NULL counts as blank."""
-    c = _c(col)
-    return F.coalesce((c != "") & c.rlike(_NON_SPACE), F.lit(False))
+    if isinstance(col, str):
+        return F.expr(not_blank_sql(ident(col)))
+    return F.coalesce((col != "") & col.rlike(_NON_SPACE), F.lit(False))
 
 
 def is_blank(col: Column | str) -> Column:
@@ -50,6 +58,11 @@ def split_drop_trailing(col: Column | str, sep: str) -> Column:
     )
 
 
+def utf16_length_sql(c: str) -> str:
+    """SQL text of ``utf16_length`` for the SQL expression ``c``."""
+    return f"CAST(octet_length(encode({c}, 'UTF-16BE')) DIV 2 AS INT)"
+
+
 def utf16_length(col: Column | str) -> Column:
     """Length in UTF-16 code units (characters outside the BMP count twice)."""
     return (F.octet_length(F.encode(_c(col), "UTF-16BE")) / 2).cast("int")

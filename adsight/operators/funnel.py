@@ -33,59 +33,56 @@ INPUT_COLUMNS = [
 ]
 
 
-def conditions(rule: str) -> dict[str, Column]:
-    """Boolean condition of each count, and of the rows that carry spend and cost."""
+def condition_sql(rule: str) -> dict[str, str]:
+    """SQL text of the condition of each count, and of the rows carrying spend and cost."""
     if rule not in RULES:
         raise ValueError(f"unknown funnel rule {rule!r}; use one of {RULES}")
-    mode, node = F.col("requestmode"), F.col("processnode")
-    request = mode == 1
-    billable = (F.col("iseffective") == 1) & (F.col("isbilling") == 1)
-    bid = billable & (F.col("isbid") == 1)
-    ordered = F.col("adorderid") != 0
+    billable = "(iseffective = 1 AND isbilling = 1)"
+    bid = f"({billable} AND isbid = 1)"
     if rule == "bid":
-        raw, valid, ad = node.isin(1, 2, 3), node.isin(2, 3), node == 3
-        win = bid & ordered
+        raw, valid, ad = "processnode IN (1, 2, 3)", "processnode IN (2, 3)", "processnode = 3"
+        win = f"({bid} AND adorderid != 0)"
         paid = win
     else:
-        raw, valid = node >= 1, node >= 2
-        ad = node >= 3 if rule == "win" else node == 3
-        won = billable & (F.col("iswin") == 1)
-        win = won & ordered
+        raw, valid = "processnode >= 1", "processnode >= 2"
+        ad = "processnode >= 3" if rule == "win" else "processnode = 3"
+        won = f"({billable} AND iswin = 1)"
+        win = f"({won} AND adorderid != 0)"
         paid = won
-    return {
-        "raw_requests": request & raw,
-        "valid_requests": request & valid,
-        "ad_requests": request & ad,
-        "impressions": (mode == 2) & (F.col("iseffective") == 1),
-        "clicks": (mode == 3) & (F.col("iseffective") == 1),
+    conds = {
+        "raw_requests": f"requestmode = 1 AND {raw}",
+        "valid_requests": f"requestmode = 1 AND {valid}",
+        "ad_requests": f"requestmode = 1 AND {ad}",
+        "impressions": "requestmode = 2 AND iseffective = 1",
+        "clicks": "requestmode = 3 AND iseffective = 1",
         "bids": bid,
         "wins": win,
         "_paid": paid,
     }
+    return {k: f"coalesce(({v}), false)" for k, v in conds.items()}
 
 
-def _true(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
+def conditions(rule: str) -> dict[str, Column]:
+    """Boolean condition of each count, and of the rows that carry spend and cost."""
+    return {k: F.expr(v) for k, v in condition_sql(rule).items()}
 
 
 def row_measures(rule: str) -> list[Column]:
     """The nine measures of one row: counts 1/0, spend and cost in units."""
-    cond = conditions(rule)
-    out = [F.when(_true(cond[m]), F.lit(1)).otherwise(F.lit(0)).cast("long").alias(m)
+    cond = condition_sql(rule)
+    out = [F.expr(f"CAST(CASE WHEN {cond[m]} THEN 1 ELSE 0 END AS BIGINT)").alias(m)
            for m in COUNTS]
-    paid = _true(cond["_paid"])
-    out.append(F.when(paid, F.col("winprice") / 1000.0).otherwise(F.lit(0.0)).alias("spend"))
-    out.append(F.when(paid, F.col("adpayment") / 1000.0).otherwise(F.lit(0.0)).alias("cost"))
+    out.append(F.expr(f"CASE WHEN {cond['_paid']} THEN winprice / 1000.0D ELSE 0.0D END").alias("spend"))
+    out.append(F.expr(f"CASE WHEN {cond['_paid']} THEN adpayment / 1000.0D ELSE 0.0D END").alias("cost"))
     return out
 
 
 def aggregate_measures(rule: str) -> list[Column]:
     """Aggregates of the nine measures over a group (sums; empty sums are 0 / 0.0)."""
-    cond = conditions(rule)
-    out = [F.count_if(_true(cond[m])).cast("long").alias(m) for m in COUNTS]
-    paid = _true(cond["_paid"])
-    out.append(money_total(F.when(paid, F.col("winprice")).otherwise(F.lit(0.0))).alias("spend"))
-    out.append(money_total(F.when(paid, F.col("adpayment")).otherwise(F.lit(0.0))).alias("cost"))
+    cond = condition_sql(rule)
+    out = [F.expr(f"CAST(count_if({cond[m]}) AS BIGINT)").alias(m) for m in COUNTS]
+    out.append(money_total(F.expr(f"CASE WHEN {cond['_paid']} THEN winprice ELSE 0.0D END")).alias("spend"))
+    out.append(money_total(F.expr(f"CASE WHEN {cond['_paid']} THEN adpayment ELSE 0.0D END")).alias("cost"))
     return out
 
 
@@ -115,11 +112,10 @@ def partial_aggregates(rule: str) -> list[Column]:
     Counts are plain sums. Each amount keeps an exact decimal sum, a double sum and a flag
     for values a decimal cannot hold, so merged partials equal a one-pass aggregate.
     """
-    cond = conditions(rule)
-    out = [F.count_if(_true(cond[m])).cast("long").alias(m) for m in COUNTS]
-    paid = _true(cond["_paid"])
+    cond = condition_sql(rule)
+    out = [F.expr(f"CAST(count_if({cond[m]}) AS BIGINT)").alias(m) for m in COUNTS]
     for name, col in (("spend", "winprice"), ("cost", "adpayment")):
-        v = F.when(paid, F.col(col)).otherwise(F.lit(0.0))
+        v = F.expr(f"CASE WHEN {cond['_paid']} THEN {col} ELSE 0.0D END")
         dec = v.try_cast("decimal(28,6)")
         out += [
             F.sum(dec).cast("decimal(38,6)").alias(f"{name}_exact"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsight.functions.geohash import geohash
-from adsight.functions.numbers import java_double
+from adsight.functions.numbers import java_double_sql
 from adsight.functions.text import not_blank
 from adsight.schema import CHINA_BOX
 
@@ -20,7 +20,7 @@ CELL_PRECISION = 8
 
 def coordinates() -> tuple[Column, Column]:
     """``long`` and ``lat`` text read as numbers (unreadable text counts as 0)."""
-    return java_double("long"), java_double("lat")
+    return F.expr(java_double_sql("`long`")), F.expr(java_double_sql("`lat`"))
 
 
 def in_bounds(box: tuple[float, float, float, float] = CHINA_BOX) -> Column:

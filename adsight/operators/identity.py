@@ -61,11 +61,8 @@ def components(log: DataFrame) -> DataFrame:
 
 def id_tags() -> Column:
     """Every identifier of the row as a tag of weight 0."""
-    return F.transform(
-        F.col("ids"),
-        lambda i: F.struct(i.alias("tag"), F.lit(0).cast("long").alias("weight"),
-                           F.lit(None).cast("string").alias("stop_key")),
-    ).cast(TAG_STRUCT)
+    return F.expr("transform(ids, i -> named_struct('tag', i, 'weight', CAST(0 AS BIGINT), "
+                  "'stop_key', CAST(NULL AS STRING)))").cast(TAG_STRUCT)
 
 
 def first_id_tags(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,

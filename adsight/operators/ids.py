@@ -11,41 +11,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.text import not_blank
+from adsight.functions.sql import ident, lit
+from adsight.functions.text import not_blank_sql
 from adsight.schema import ID_PRIORITY
 
 
-def has_identifier(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> Column:
-    """True when any identifier column is non-blank.
+def has_identifier_sql(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> str:
+    """SQL text: any identifier column is non-blank.
 
-    The cheap ``<> ''`` tests come first so Parquet can skip row groups; the regex
+    The plain ``<> ''`` tests come first so the Parquet scan can use them; the regex
     decides the white-space-only cases.
     """
-    cheap = F.lit(False)
-    for col, _ in priority:
-        cheap = cheap | (F.col(col) != "")
-    exact = F.lit(False)
-    for col, _ in priority:
-        exact = exact | not_blank(col)
-    return cheap & exact
+    cheap = " OR ".join(f"{ident(c)} != ''" for c, _ in priority)
+    exact = " OR ".join(not_blank_sql(ident(c)) for c, _ in priority)
+    return f"(({cheap}) AND ({exact}))"
+
+
+def primary_id_sql(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> str:
+    """SQL text of ``primary_id``."""
+    parts = [f"CASE WHEN {not_blank_sql(ident(c))} THEN concat({lit(p)}, {ident(c)}) END"
+             for c, p in priority]
+    return f"coalesce({', '.join(parts)})"
+
+
+def all_ids_sql(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> str:
+    """SQL text of ``all_ids``."""
+    parts = [f"CASE WHEN {not_blank_sql(ident(c))} THEN concat({lit(p + ' : ')}, {ident(c)}) END"
+             for c, p in priority]
+    return f"filter(array({', '.join(parts)}), x -> x IS NOT NULL)"
+
+
+def has_identifier(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> Column:
+    """True when any identifier column is non-blank."""
+    return F.expr(has_identifier_sql(priority))
 
 
 def primary_id(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> Column:
     """Prefix + raw value of the first non-blank identifier (``IM123``); NULL when none."""
-    return F.coalesce(
-        *[F.when(not_blank(col), F.concat(F.lit(prefix), F.col(col))) for col, prefix in priority]
-    )
+    return F.expr(primary_id_sql(priority))
 
 
 def all_ids(priority: Sequence[tuple[str, str]] = ID_PRIORITY) -> Column:
     """Every non-blank identifier as ``'PREFIX : value'``, in priority order."""
-    return F.filter(
-        F.array(
-            *[F.when(not_blank(col), F.concat(F.lit(prefix + " : "), F.col(col)))
-              for col, prefix in priority]
-        ),
-        lambda x: x.isNotNull(),
-    )
+    return F.expr(all_ids_sql(priority))
 
 
 def identified_rows(log: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.text import not_blank, split_keep_empty, utf16_length
+from adsight.functions.sql import ident, lit
+from adsight.functions.text import not_blank_sql, utf16_length_sql
 from adsight.operators import geo
-from adsight.operators.labels import app_for_tag, with_dictionary_name
+from adsight.operators.labels import with_dictionary_name
 from adsight.schema import OTHER
 
 TAG_STRUCT = "array<struct<tag:string,weight:bigint,stop_key:string>>"
@@ -41,87 +42,121 @@ CARRIER_FALLBACK = "_ D00030004"
 KEYWORD_MIN_LEN, KEYWORD_MAX_LEN = 3, 8
 
 
-def _one(tag: Column, weight: int = 1) -> Column:
-    """A single tag (none when ``tag`` is NULL)."""
-    entry = F.struct(tag.alias("tag"), F.lit(weight).cast("long").alias("weight"),
-                     F.lit(None).cast("string").alias("stop_key"))
-    return F.when(tag.isNotNull(), F.array(entry)).otherwise(F.array().cast(TAG_STRUCT))
+_NO_TAGS = f"CAST(array() AS {TAG_STRUCT})"
 
 
-def _lookup(col: str, table: dict, fallback: str) -> Column:
-    out = None
-    for k, v in table.items():
-        out = F.when(F.col(col) == k, F.lit(v)) if out is None else out.when(F.col(col) == k, F.lit(v))
-    return out.otherwise(F.lit(fallback))
+def _entry(tag: str, weight: int = 1, stop_key: str = "CAST(NULL AS STRING)") -> str:
+    return (f"named_struct('tag', {tag}, 'weight', CAST({weight} AS BIGINT), "
+            f"'stop_key', {stop_key})")
 
 
-def slot_name_tags() -> Column:
+def _one(tag: str) -> str:
+    """SQL text: a single tag, none when ``tag`` is NULL."""
+    return f"filter(array({_entry(tag)}), e -> e.tag IS NOT NULL)"
+
+
+def _lookup(col: str, table: dict, fallback: str) -> str:
+    whens = " ".join(f"WHEN {k if isinstance(k, int) else lit(k)} THEN {lit(v)}"
+                     for k, v in table.items())
+    return f"CASE {col} {whens} ELSE {lit(fallback)} END"
+
+
+def _nb(col: str) -> str:
+    return not_blank_sql(ident(col))
+
+
+def slot_name_tags_sql() -> str:
     """``LN`` + ad slot type name, when the name is not blank."""
-    return _one(F.when(not_blank("adspacetypename"), F.concat(F.lit("LN"), F.col("adspacetypename"))))
+    return _one(f"CASE WHEN {_nb('adspacetypename')} THEN concat('LN', adspacetypename) END")
 
 
-def slot_type_tags() -> Column:
+def slot_type_tags_sql() -> str:
     """``LC01``..``LC09`` for slot types 1-9, ``LC`` + number above 9, none for 0 or below."""
-    t = F.col("adspacetype")
-    return _one(
-        F.when((t >= 1) & (t <= 9), F.concat(F.lit("LC0"), t.cast("string")))
-        .when(t > 9, F.concat(F.lit("LC"), t.cast("string")))
-    )
+    return _one("CASE WHEN adspacetype BETWEEN 1 AND 9 THEN concat('LC0', CAST(adspacetype AS STRING)) "
+                "WHEN adspacetype > 9 THEN concat('LC', CAST(adspacetype AS STRING)) END")
 
 
-def channel_tags() -> Column:
+def channel_tags_sql() -> str:
     """``CN`` + ad platform provider id in decimal (``CN0`` for 0)."""
-    return _one(F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string")))
+    return _one("concat('CN', CAST(adplatformproviderid AS STRING))")
 
 
-def os_tags() -> Column:
+def os_tags_sql() -> str:
     return _one(_lookup("client", OS_TAGS, OS_FALLBACK))
 
 
-def network_tags() -> Column:
+def network_tags_sql() -> str:
     return _one(_lookup("networkmannername", NETWORK_TAGS, NETWORK_FALLBACK))
 
 
-def carrier_tags() -> Column:
+def carrier_tags_sql() -> str:
     return _one(_lookup("ispname", CARRIER_TAGS, CARRIER_FALLBACK))
 
 
-def region_tags() -> Column:
+def region_tags_sql() -> str:
     """``ZP`` + province and ``ZC`` + city, each when not blank."""
-    return F.concat(
-        _one(F.when(not_blank("provincename"), F.concat(F.lit("ZP"), F.col("provincename")))),
-        _one(F.when(not_blank("cityname"), F.concat(F.lit("ZC"), F.col("cityname")))),
+    return "concat({}, {})".format(
+        _one(f"CASE WHEN {_nb('provincename')} THEN concat('ZP', provincename) END"),
+        _one(f"CASE WHEN {_nb('cityname')} THEN concat('ZC', cityname) END"),
     )
 
 
-def app_tags() -> Column:
+def app_tags_sql() -> str:
     """``APP`` + app name under the tag policy (needs ``_dict_name`` joined on)."""
-    name = app_for_tag("_dict_name")
-    return _one(F.when(name.isNotNull(), F.concat(F.lit("APP"), name)))
+    return _one(f"concat('APP', CASE WHEN {_nb('appname')} THEN appname "
+                f"WHEN {_nb('appid')} THEN coalesce(_dict_name, appid) END)")
 
 
-def keyword_tags() -> Column:
+def keyword_tags_sql() -> str:
     """``K`` + each ``|``-separated keyword of 3 to 8 UTF-16 units, raw; repeats count.
 
     Each candidate carries its word as ``stop_key`` for the stop-word anti join.
     """
-    parts = F.coalesce(split_keep_empty("keywords", "|"), F.array().cast("array<string>"))
-    kept = F.filter(parts, lambda w: utf16_length(w).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN))
-    return F.transform(
-        kept,
-        lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"),
-                           F.lit(1).cast("long").alias("weight"), w.alias("stop_key")),
-    )
+    parts = "coalesce(split(keywords, '\\\\|', -1), CAST(array() AS ARRAY<STRING>))"
+    kept = (f"filter({parts}, w -> {utf16_length_sql('w')} "
+            f"BETWEEN {KEYWORD_MIN_LEN} AND {KEYWORD_MAX_LEN})")
+    entry = _entry("concat('K', w)", stop_key="w")
+    return f"transform({kept}, w -> {entry})"
 
 
-def business_area_tags() -> Column:
+def business_area_tags_sql() -> str:
     """One unprefixed tag per non-blank area name of the row's cell (needs ``areas``)."""
-    return F.transform(
-        geo.area_names("areas"),
-        lambda a: F.struct(a.alias("tag"), F.lit(1).cast("long").alias("weight"),
-                           F.lit(None).cast("string").alias("stop_key")),
-    )
-
+    names = (f"filter(coalesce(areas, CAST(array() AS ARRAY<STRING>)), "
+             f"a -> {not_blank_sql('a')})")
+    return f"transform({names}, a -> {_entry('a')})"
+
+
+def _column(sql_builder: Callable[[], str]) -> Callable[[], Column]:
+    def build() -> Column:
+        return F.expr(sql_builder())
+
+    build.__doc__ = sql_builder.__doc__
+    return build
+
+
+slot_name_tags = _column(slot_name_tags_sql)
+slot_type_tags = _column(slot_type_tags_sql)
+channel_tags = _column(channel_tags_sql)
+os_tags = _column(os_tags_sql)
+network_tags = _column(network_tags_sql)
+carrier_tags = _column(carrier_tags_sql)
+region_tags = _column(region_tags_sql)
+app_tags = _column(app_tags_sql)
+keyword_tags = _column(keyword_tags_sql)
+business_area_tags = _column(business_area_tags_sql)
+
+TAGGER_SQL: dict[str, Callable[[], str]] = {
+    "slot_name": slot_name_tags_sql,
+    "slot_type": slot_type_tags_sql,
+    "app": app_tags_sql,
+    "channel": channel_tags_sql,
+    "os": os_tags_sql,
+    "network": network_tags_sql,
+    "carrier": carrier_tags_sql,
+    "keyword": keyword_tags_sql,
+    "region": region_tags_sql,
+    "business_area": business_area_tags_sql,
+}
 
 TAGGERS: dict[str, Callable[[], Column]] = {
     "slot_name": slot_name_tags,
@@ -171,10 +206,13 @@ def tag_array(taggers: Sequence[Tagger], extra: Sequence[Column] = ()) -> Column
     """All tags of a prepared row, concatenated in tagger order, repeats kept.
 
     A tagger is a built-in name or a function returning an ``array<struct<tag, weight,
-    stop_key>>`` Column built from the row's columns (``TAG_STRUCT``).
+    stop_key>>`` Column built from the row's columns (``TAG_STRUCT``). Built-in taggers
+    are combined into one SQL expression.
     """
-    arrays = [TAGGERS[t]() if isinstance(t, str) else t().cast(TAG_STRUCT) for t in taggers]
-    return F.concat(*arrays, *extra)
+    names = [t for t in taggers if isinstance(t, str)]
+    own = [t().cast(TAG_STRUCT) for t in taggers if not isinstance(t, str)]
+    built = [F.expr("concat({})".format(", ".join(TAGGER_SQL[t]() for t in names)))] if names else []
+    return F.concat(*built, *own, *extra)
 
 
 def tag_rows(rows: DataFrame, keys: Sequence[str], taggers: Sequence[Tagger],
