@@ -87,7 +87,15 @@ def main() -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.data or not args.out:
         parser.error("--data and --out are required")
-    spark = SparkSession.builder.appName(f"adsight-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"adsight-{args.job}")
+        # Adaptive execution re-plans joins from real sizes and splits skewed partitions
+        # (one app or placeholder identifier may hold a large share of all rows).
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .getOrCreate()
+    )
     run(spark, args.job, args.data, args.out, args.table, args.day)
 
 

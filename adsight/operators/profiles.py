@@ -62,7 +62,8 @@ def daily_id_set_rows(id_set: DataFrame, day: str) -> DataFrame:
 def first_rows(df: DataFrame, order_col: str, n: int = 20) -> DataFrame:
     """The ``n`` rows with the smallest ``order_col`` and their ``rank`` 1..n.
 
-    A top-k: each task keeps its own ``n`` smallest and only those reach the final merge.
+    A top-k: each task keeps its own ``n`` smallest and only those reach the final merge;
+    the rank is numbered over those ``n`` rows only.
     """
     top = df.orderBy(order_col).limit(n)
     return top.select(
