@@ -49,8 +49,11 @@ def all_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- single taggers
 
 def tag_profile(spark: SparkSession, data_dir: str, taggers: Sequence[str]) -> DataFrame:
-    """``(user_id, tag, weight)`` from the given taggers only."""
-    dictionary, stop, cache = _side(spark, data_dir)
+    """``(user_id, tag, weight)`` from the given taggers only; side tables are read only
+    when a tagger needs them."""
+    dictionary = app_dictionary(spark, data_dir) if "app" in taggers else None
+    stop = stop_word_set(spark, data_dir) if "keyword" in taggers else None
+    cache = read_table(spark, data_dir, "area_cache") if "business_area" in taggers else None
     rows = identified_rows(load_log(spark, data_dir)).withColumn("user_id", primary_id())
     tagged = tag_rows(rows, ["user_id"], taggers, dictionary, stop, cache)
     return sum_tags(tagged, ["user_id"])
