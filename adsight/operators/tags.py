@@ -42,9 +42,6 @@ CARRIER_FALLBACK = "_ D00030004"
 KEYWORD_MIN_LEN, KEYWORD_MAX_LEN = 3, 8
 
 
-_NO_TAGS = f"CAST(array() AS {TAG_STRUCT})"
-
-
 def _entry(tag: str, weight: int = 1, stop_key: str = "CAST(NULL AS STRING)") -> str:
     return (f"named_struct('tag', {tag}, 'weight', CAST({weight} AS BIGINT), "
             f"'stop_key', {stop_key})")
