@@ -145,3 +145,16 @@ def join_reports(reports: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     for r in reports[1:]:
         out = out.join(r, list(keys), "inner")
     return out
+
+
+def combine_partials() -> list[Column]:
+    """Aggregates that combine ``partial_aggregates`` rows into one partial row (for
+    compacting many partials into one without losing exactness)."""
+    out = [F.sum(m).cast("long").alias(m) for m in COUNTS]
+    for name in AMOUNTS:
+        out += [
+            F.sum(f"{name}_exact").cast("decimal(38,6)").alias(f"{name}_exact"),
+            F.sum(f"{name}_plain").alias(f"{name}_plain"),
+            F.max(f"{name}_lossy").alias(f"{name}_lossy"),
+        ]
+    return out

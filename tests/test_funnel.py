@@ -59,3 +59,11 @@ def test_partials_merge_to_one_pass(rule_log):
     parts = half.groupBy("_half").agg(*funnel.partial_aggregates("bid"))
     merged = parts.agg(*funnel.merge_partials()).first()
     assert tuple(merged[m] for m in funnel.MEASURES) == EXPECTED["bid"]
+
+
+def test_combined_partials_merge_to_one_pass(rule_log):
+    quarter = rule_log.withColumn("_q", F.substring("sessionid", 2, 1))
+    parts = quarter.groupBy("_q").agg(*funnel.partial_aggregates("bid"))
+    halves = parts.groupBy((F.col("_q") < "4").alias("_h")).agg(*funnel.combine_partials())
+    merged = halves.agg(*funnel.merge_partials()).first()
+    assert tuple(merged[m] for m in funnel.MEASURES) == EXPECTED["bid"]
