@@ -36,16 +36,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of ``u`` to the smallest vertex of ``u``'s
-    closed neighbourhood."""
-    sym = e.select(F.col("small").alias("u"), F.col("big").alias("v")).unionByName(
-        e.select(F.col("big").alias("u"), F.col("small").alias("v"))
-    )
-    low = sym.groupBy("u").agg(F.min("v").alias("mv"))
-    low = low.select("u", F.least("u", "mv").alias("m"))
-    up = sym.where(F.col("v") > F.col("u"))
-    # Repeated edges are left in: the small-star step that follows removes them.
-    return up.join(low, "u").select(F.col("v").alias("big"), F.col("m").alias("small"))
+    """Connect every larger neighbour of ``u`` to the smallest vertex of ``u``'s closed
+    neighbourhood.
+
+    Edges are kept as ``(big, small)``, so the smallest neighbour of ``u`` is the minimum
+    over the edges where ``u`` is the larger end (itself when there are none), and each
+    edge ``(v, u)`` becomes ``(v, m(u))``: one aggregate and one join per round.
+    """
+    low = e.groupBy("big").agg(F.min("small").alias("m")).withColumnRenamed("big", "small")
+    joined = e.join(low, "small", "left")
+    return joined.select("big", F.coalesce(F.col("m"), F.col("small")).alias("small"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
