@@ -46,16 +46,27 @@ def edges(log: DataFrame) -> DataFrame:
     return lists.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def components(log: DataFrame) -> DataFrame:
+def components(log: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
     """``(id, component)`` for every identifier, the label being the smallest identifier
     of its merged user.
 
     A row connects all its identifiers, so linking each to the smallest of its list gives
     the same components as the first-identifier star, and starts the rounds closer to
-    the final stars.
+    the final stars. ``exclude`` (column ``id``, e.g. from ``hub_ids``) names placeholder
+    identifiers that should link nothing: they become components of their own.
     """
     lists = id_list_counts(log)
+    pairs = lists.select(F.explode("ids").alias("id"), "ids")
+    if exclude is not None:
+        banned = exclude.select("id").distinct()
+        kept = pairs.join(banned, "id", "left_anti")
+        lists = kept.groupBy("ids").agg(F.collect_set("id").alias("kept")).select(
+            F.col("kept").alias("ids"))
+        alone = pairs.join(banned, "id", "left_semi").select(
+            F.col("id").alias("src"), F.col("id").alias("dst"))
     links = lists.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst"))
+    if exclude is not None:
+        links = links.unionByName(alone)
     return connected_components(links.distinct())
 
 

@@ -118,3 +118,19 @@ def test_hub_ids(spark, tmp_path):
     base = write_tables(str(tmp_path), {"ad_log": log})
     got = users.identity_hub_ids(spark, base).collect()
     assert [(r.id, r.partners, r.rows) for r in got] == [("MA : 02:00:00:00:00:00", 60, 65)]
+
+
+def test_excluded_placeholder_links_nothing(spark, tmp_path):
+    from adsight.operators import identity
+    from adsight.sources.tables import load_log
+
+    rows = [{"imei": "i1", "mac": "02:00:00:00:00:00"}, {"imei": "i2", "mac": "02:00:00:00:00:00"},
+            {"imei": "i3", "androidid": "a3"}]
+    base = write_tables(str(tmp_path), {"ad_log": log_rows(spark, rows)})
+    log = load_log(spark, base)
+    merged = {r.id: r.component for r in identity.components(log).collect()}
+    assert merged["IM : i1"] == merged["IM : i2"]
+    hubs = spark.createDataFrame([("MA : 02:00:00:00:00:00",)], "id string")
+    apart = {r.id: r.component for r in identity.components(log, hubs).collect()}
+    assert apart == {"IM : i1": "IM : i1", "IM : i2": "IM : i2", "IM : i3": "AD : a3",
+                     "AD : a3": "AD : a3", "MA : 02:00:00:00:00:00": "MA : 02:00:00:00:00:00"}
