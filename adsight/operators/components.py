@@ -73,7 +73,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def star_edges(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
     """Run large-star / small-star until every component is a star; returns the star edges
     ``(big, small)`` where ``small`` is the smallest vertex of ``big``'s component.
 
@@ -88,7 +88,7 @@ def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+                         max_rounds: int = 128) -> DataFrame:
     """``(id, component)`` for every vertex: the smallest id reachable from it.
 
     ``edges`` has columns ``src`` and ``dst`` (direction, repeats and self-loops do not
