@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsight.functions.text import as_text, not_blank
+from adsight.operators.joins import left_lookup
 from adsight.schema import DEVICE_CLASSES, OS_LABELS, OTHER, TERMINAL_OS_LABELS, UNKNOWN
 
 
@@ -42,10 +43,12 @@ def with_dictionary_name(log: DataFrame, dictionary: DataFrame, name: str = "_di
 
     The dictionary has one row per id, so the join never multiplies rows. Spark broadcasts
     it when its size estimate is under the broadcast threshold and otherwise sort-merges;
-    adaptive execution re-decides from the real size.
+    adaptive execution re-decides from the real size. Rows with a NULL or empty id, which
+    no dictionary entry has, are spread over many tasks instead of sharing one key.
     """
     d = dictionary.select(F.col("appid").alias("_dict_id"), F.col("appname").alias(name))
-    return log.join(d, log["appid"] == d["_dict_id"], "left").drop("_dict_id")
+    can_match = F.col("appid").isNotNull() & (F.col("appid") != "")
+    return left_lookup(log, d, F.col("appid"), "_dict_id", can_match)
 
 
 def app_for_report(dict_name: str = "_dict_name") -> Column:

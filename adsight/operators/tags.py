@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from adsight.functions.sql import ident, lit
 from adsight.functions.text import not_blank_sql, utf16_length_sql
 from adsight.operators import geo
+from adsight.operators.joins import left_lookup
 from adsight.operators.labels import with_dictionary_name
 from adsight.schema import OTHER
 
@@ -195,7 +196,7 @@ def prepare(rows: DataFrame, taggers: Sequence[Tagger], dictionary: DataFrame |
             raise ValueError("the business-area tagger needs the area cache")
         rows = geo.with_cell(rows)
         cache = area_cache.select(F.col("geohash").alias("_cache_cell"), F.col("areas"))
-        rows = rows.join(cache, rows["_cell"] == cache["_cache_cell"], "left").drop("_cache_cell")
+        rows = left_lookup(rows, cache, F.col("_cell"), "_cache_cell", F.col("_cell").isNotNull())
     return rows
 
 
