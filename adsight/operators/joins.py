@@ -10,21 +10,35 @@ When the lookup table is small, Spark broadcasts it and no shuffle happens at al
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Buckets over which rows that cannot match are spread.
 UNMATCHED_BUCKETS = 4096
+# Columns used to spread unmatched rows, in order of preference: ones the jobs read anyway
+# and that vary from row to row. Hashing only these keeps Parquet column pruning intact.
+SPREAD_CANDIDATES = ("user_id", "first_id", "user_ids", "sessionid", "appname", "requestmode",
+                     "processnode", "client", "winprice")
+
+
+def spread_columns(rows: DataFrame, limit: int = 3) -> list[str]:
+    """Up to ``limit`` columns of ``rows`` to hash when spreading unmatched rows."""
+    return [c for c in SPREAD_CANDIDATES if c in rows.columns][:limit]
 
 
 def left_lookup(rows: DataFrame, table: DataFrame, row_key: Column, table_key: str,
-                can_match: Column) -> DataFrame:
+                can_match: Column, spread_by: Sequence[str] | None = None) -> DataFrame:
     """``rows`` left-joined to ``table`` on ``row_key = table[table_key]`` for rows where
-    ``can_match`` holds; the table's key column is dropped from the result."""
-    spread = F.concat(
-        F.lit("\u0000"),
-        F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(UNMATCHED_BUCKETS)).cast("string"),
-    )
+    ``can_match`` holds; the table's key column is dropped from the result.
+
+    ``spread_by`` names the columns hashed to spread rows that cannot match (default:
+    ``spread_columns``)."""
+    cols = list(spread_by) if spread_by is not None else spread_columns(rows)
+    bucket = (F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(UNMATCHED_BUCKETS))
+              if cols else F.lit(0))
+    spread = F.concat(F.lit("\u0000"), bucket.cast("string"))
     keyed = rows.withColumn("_can", F.coalesce(can_match, F.lit(False))).withColumn(
         "_key", F.when(F.col("_can"), row_key.cast("string")).otherwise(spread)
     )
