@@ -6,11 +6,23 @@ account of what its operation did with every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsight.llm import mixing, near_vectors, simhash, top_k
+from adsight.llm import (
+    mixing,
+    near_vectors,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_files,
+    top_k,
+    url_rules,
+)
 from adsight.llm.text import word_count
+from adsight.llm.tokens import tokenizer_file
+from adsight.session import scratch_path
 from adsight.sources.tables import read_table
 
 
@@ -39,3 +51,59 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches by inner product for every hundredth embedding."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and account for each as read back from them."""
+    docs = read_table(spark, data_dir, "documents")
+    shards = token_files.write_token_files(docs, scratch_path(spark, "token-files"), tokenizer_file())
+    return token_files.read_token_files(shards).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of a small set of host and path rules on the url of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, like next to like."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document. A fifth of the documents, told by a checksum of
+    the id, is held out from learning, so the scores can be tested on it."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted"))
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: how many of each known form, and where all are."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_dictionary(docs))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(_span_list(known).cast("binary"), 256).alias("base_sha256"),
+                        _span_list(F.col("spans")).alias("spans"))

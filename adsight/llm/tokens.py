@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 BYTE_BPE = "byte_bpe_50k.json"
-MEMO_WORDS = 800_000
+MEMO_WORDS = 1_200_000
 
 _BYTE_LEVEL_SPACE = "Ġ"  # how byte-level vocabularies write a space
-_SPACE_RUN = re.compile(r"\s \s|\s \Z|\x00")
 
 
 def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -39,7 +40,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True  # a text can't forge an end marker
         self._memo_words = memo_words
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.vocabulary_size = max(vocabulary.values(), default=0) + 1
+        self._opens_word = np.zeros(self.vocabulary_size, dtype=bool)
         for token, number in vocabulary.items():
             self._opens_word[number] = token.startswith(_BYTE_LEVEL_SPACE)
         with open(path, encoding="utf-8") as file:
@@ -51,66 +53,70 @@ class TextEncoder:
     def _forget(self) -> None:
         self._memo: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
-        self._ends = np.zeros(1 << 16, dtype=np.int64)
-        self._used = 0
+        self._ends = np.zeros(1, dtype=np.int64)  # of each known word's ids; word n's start at the end of n - 1
 
-    def _remember(self, word: str, ids: np.ndarray) -> None:
-        number, end = len(self._memo) + 1, self._used + len(ids)
-        if end > len(self._ids):
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        used = self._ends[-1]
+        if used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(ids)), np.uint32)])
-        if number >= len(self._ends):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        self._ids[self._used:end] = ids
-        self._ends[number] = self._used = end
-        self._memo[word] = number
+        self._ids[used:used + len(ids)] = ids
+        self._memo.update(zip(words, range(len(self._ends), len(self._ends) + len(words))))
+        self._ends = np.concatenate([self._ends, used + ends])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode unseen words: those that start with a visible character together, as one
-        text whose ids are cut before each token that opens a word."""
-        plain = [w for w in words if w and not w[0].isspace() and w[0] != "\x00"]
-        for i in range(0, len(plain), 4096):
-            some = plain[i:i + 4096]
-            ids = self._whole(" " + " ".join(some))
-            starts = np.flatnonzero(self._opens_word[ids])
-            if len(starts) == len(some):
-                for word, part in zip(some, np.split(ids, starts[1:])):
-                    self._remember(word, part)
+        """Encode new words together, as texts whose ids are cut before each token that
+        opens a word. A text's first word is marked, as it has no space before it."""
+        plain, kept, ids, sizes = [w for w in words if w[0] != "\x00"], [], [], []
+        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
+        encoded = self._tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
+        for group, result in zip(groups, encoded):
+            own = np.array(result.ids, dtype=np.uint32)
+            starts = np.flatnonzero(self._opens_word[own])
+            if len(starts) != len(group):
+                parts = [self._whole(" " + w) for w in group]
+                own, starts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+            kept += group
+            ids.append(own)
+            sizes.append(np.diff(np.append(starts, len(own))))
         for word in words:
-            if word not in self._memo:
-                first = word[:1] == "\x00"  # the text's first word has no space before it
-                self._remember(word, self._whole(word[1:] if first else " " + word))
+            if word[0] == "\x00":
+                kept.append(word)
+                ids.append(self._whole(word[1:]))
+                sizes.append([len(ids[-1])])
+        self._remember(kept, np.concatenate(ids), np.cumsum(np.concatenate(sizes)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, in order; an empty text has none."""
-        out: list[np.ndarray | None] = [None] * len(texts)
-        words: list[str] = []
-        counts, regular = [], []
-        for i, text in enumerate(texts):
-            if not self._by_word or _SPACE_RUN.search(text):
-                out[i] = self._whole(text)
-                continue
-            own = ("\x00" + text).split(" ")
-            words += own
-            counts.append(len(own))
-            regular.append(i)
-        if not regular:
-            return out
+        if not self._by_word:
+            return [self._whole(t) for t in texts]
         if len(self._memo) > self._memo_words:
             self._forget()
-        unseen = [w for w in dict.fromkeys(words) if w not in self._memo]
-        if unseen:
-            self._learn(unseen)
-        numbers = np.fromiter(map(self._memo.__getitem__, words), dtype=np.int64, count=len(words))
-        starts = self._ends[numbers - 1]
+        # NUL marks a text's first word, so texts that hold one are encoded whole.
+        whole = {i: self._whole(text) for i, text in enumerate(texts) if "\x00" in text}
+        split = [("\x00" + ("" if i in whole else text)).split(" ") for i, text in enumerate(texts)]
+        words = list(chain.from_iterable(split))
+        text_ends = np.cumsum([len(own) for own in split])
+        numbers = np.fromiter(map(self._memo.get, words, repeat(0)), dtype=np.int64, count=len(words))
+        unseen = np.flatnonzero(numbers == 0)
+        if len(unseen):
+            new = [words[i] for i in unseen]
+            # A word that is empty or starts with white space comes from a run of it.
+            odd = unseen[[not w or w[0].isspace() for w in new]]
+            for place in np.unique(np.searchsorted(text_ends, odd, side="right")):
+                whole[int(place)] = self._whole(texts[place])
+            known = dict.fromkeys(w for w in new if w and not w[0].isspace())
+            if known:
+                self._learn(list(known))
+            numbers[unseen] = [self._memo.get(w, 0) for w in new]
+        starts = self._ends[np.maximum(numbers - 1, 0)]
         lengths = self._ends[numbers] - starts
         ends = np.cumsum(lengths)
-        ids = self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
-        for i, part in zip(regular, np.split(ids, ends[np.cumsum(counts) - 1][:-1])):
-            out[i] = part
-        return out
+        ids = self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        parts = np.split(ids, ends[text_ends - 1][:-1]) if len(texts) else []
+        return [whole.get(i, part) for i, part in enumerate(parts)]
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -121,3 +127,15 @@ def encoder(path: str) -> TextEncoder:
     if path not in _encoders:
         _encoders[path] = TextEncoder(path)
     return _encoders[path]
+
+
+def ids_as_bytes(ids: np.ndarray, kind: str = "<u4") -> bytes:
+    return ids.astype(kind).tobytes()
+
+
+def encode_column(column: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+    """The ids of each text of a string column, followed by ``end_id``; NULL is empty."""
+    end = np.array([end_id], dtype=np.uint32)
+    for i in range(0, len(column), 256):
+        for ids in encoder(path).encode([t or "" for t in column.slice(i, 256).to_pylist()]):
+            yield np.concatenate([ids, end])
