@@ -14,6 +14,7 @@ from adsight.llm import (
     near_vectors,
     packing,
     quality,
+    repeats,
     secret_scan,
     simhash,
     token_files,
@@ -107,3 +108,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(_span_list(known).cast("binary"), 256).alias("base_sha256"),
                         _span_list(F.col("spans")).alias("spans"))
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, and which passages."""
+    found = repeats.repeated_passages(read_table(spark, data_dir, "documents"))
+    passage = F.struct("start", "end")
+    return found.groupBy("doc_id").agg(
+        F.count("*").alias("n_passages"), F.sum(F.col("end") - F.col("start")).alias("repeated_words"),
+        F.sort_array(F.collect_list(passage)).alias("passages"), F.min("partner").alias("shared_with"))

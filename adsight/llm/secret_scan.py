@@ -92,7 +92,8 @@ def find_secrets(docs: DataFrame, dictionary: bytes, key: str = "doc_id", text:
 def mask_secrets(docs: DataFrame, dictionary: bytes, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping secrets
     become one mask. All rows and columns stay, NULL texts stay NULL."""
-    place = docs.columns.index(text)
+    columns = docs.columns
+    place = columns.index(text)
 
     def clean(value: str | None, compressor: PrimedCompressor) -> str | None:
         if not value:
@@ -109,6 +110,6 @@ def mask_secrets(docs: DataFrame, dictionary: bytes, text: str = "text", mask: s
         compressor = PrimedCompressor(dictionary)
         for batch in batches:
             texts = pa.array([clean(t, compressor) for t in batch.column(place).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:place], texts, *batch.columns[place + 1:]], docs.columns)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:place], texts, *batch.columns[place + 1:]], columns)
 
     return docs.mapInArrow(run, docs.schema)
