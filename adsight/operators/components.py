@@ -9,8 +9,9 @@ smallest vertex, which becomes the label.
 
 No neighbour lists are ever collected: a vertex's smallest neighbour is a ``min``
 aggregate with a map-side partial, so a hub with millions of edges costs one row per task
-in the shuffle. Joins against per-vertex minima are equi-joins that adaptive execution
-splits when one vertex is hot. The edge table is written to the session's checkpoint
+in the shuffle. The minima are dealt out anew before they are joined back to the edges:
+adaptive execution only splits a hot vertex when both sides of a join come straight from a
+shuffle made for it. The edge table is written to the session's checkpoint
 folder every round, so lineage stays short and a lost executor only redoes the current
 round.
 """
@@ -35,6 +36,12 @@ def _undirected(edges: DataFrame) -> DataFrame:
                     F.least("src", "dst").alias("small")).distinct()
 
 
+def _smallest_neighbours(e: DataFrame) -> DataFrame:
+    """``(big, m)``: the smallest neighbour of every vertex that has a smaller one."""
+    low = e.groupBy("big").agg(F.min("small").alias("m"))
+    return low.repartition("m", "big")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the smallest vertex of ``u``'s closed
     neighbourhood.
@@ -43,14 +50,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     over the edges where ``u`` is the larger end (itself when there are none), and each
     edge ``(v, u)`` becomes ``(v, m(u))``: one aggregate and one join per round.
     """
-    low = e.groupBy("big").agg(F.min("small").alias("m")).withColumnRenamed("big", "small")
+    low = _smallest_neighbours(e).withColumnRenamed("big", "small")
     joined = e.join(low, "small", "left")
     return joined.select("big", F.coalesce(F.col("m"), F.col("small")).alias("small"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect ``u`` and all its smaller neighbours to the smallest of them."""
-    low = e.groupBy("big").agg(F.min("small").alias("m"))
+    low = _smallest_neighbours(e)
     moved = e.join(low, "big").where(F.col("small") != F.col("m")).select(
         F.col("small").alias("big"), F.col("m").alias("small")
     )
@@ -94,7 +101,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``edges`` has columns ``src`` and ``dst`` (direction, repeats and self-loops do not
     matter); ``vertices`` (column ``id``) adds vertices without edges. Ids may be of any
     orderable type; strings compare in code-point order. The input edges are written once
-    so the rounds and the final vertex list do not recompute them.
+    so the rounds and the final vertex list do not recompute them, and so is the result:
+    joining a written table lets adaptive execution split vertices with many rows.
     """
     raw = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     raw = materialize(raw.distinct(), "components-input")
@@ -104,6 +112,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         ends = ends.unionByName(vertices.select("id").where(F.col("id").isNotNull()))
     ids = ends.distinct()
     labels = stars.select(F.col("big").alias("id"), F.col("small").alias("_label"))
-    return ids.join(labels, "id", "left").select(
+    labelled = ids.join(labels, "id", "left").select(
         "id", F.coalesce("_label", "id").alias("component")
     )
+    return materialize(labelled, "components")

@@ -34,11 +34,32 @@ def _labels(spark, edges, vertices=None, kind="bigint"):
     return {r.id: r.component for r in connected_components(e, v).collect()}
 
 
-def test_golden_graph(spark):
-    edges = [(1, 133), (2, 133), (6, 133), (6, 138), (9, 133), (44, 138), (21, 138), (5, 158), (7, 158)]
-    verts = [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158]
-    got = _labels(spark, edges, verts)
-    assert got == {**{v: 1 for v in (1, 2, 6, 9, 21, 44, 133, 138)}, 5: 5, 7: 5, 158: 5, 16: 16}
+def test_small_graph_by_hand(spark):
+    # A ring with a tail, a pair given in both directions, and a vertex without links.
+    edges = [(30, 20), (20, 40), (40, 30), (40, 55), (55, 90), (12, 11), (11, 12)]
+    got = _labels(spark, edges, [11, 12, 20, 30, 40, 55, 70, 90])
+    assert got == {11: 11, 12: 11, 20: 20, 30: 20, 40: 20, 55: 20, 90: 20, 70: 70}
+
+
+def test_hot_vertex_is_split(spark):
+    """A round's joins let adaptive execution split a hub that holds most edges."""
+    from adsight.operators import components
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        edges = spark.range(1, 300_001).selectExpr("id * 7 AS big", "if(id % 10 = 0, id, 0L) AS small")
+        round_ = components._large_star(edges)
+        round_.collect()
+        assert "skew=true" in round_._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
