@@ -6,7 +6,7 @@ to those columns by Spark. Keys are the stored text with NULL read as ``''``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.functions.text import as_text
@@ -280,17 +280,22 @@ SELECT {txt('provincename')} AS provincename, {txt('cityname')} AS cityname,
 FROM ad_log GROUP BY 1, 2
 """
 
-# Relative standard deviation asked of the distinct-count sketch; with it an error of 5 %
-# is several standard deviations away.
-REACH_SKETCH_RSD = 0.01
+# Log2 of the sketch's registers. The sketch counts small groups exactly until values
+# collide, and an error of 5 % is several standard deviations away for large ones.
+REACH_SKETCH_LG_K = 14
+
+
+def _estimated_users() -> Column:
+    sketch = F.hll_sketch_agg("user_id", REACH_SKETCH_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("users_estimate")
 
 
 def region_user_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct primary users per (province, city), from mergeable HyperLogLog++
+    """Estimated distinct primary users per (province, city), from mergeable HyperLogLog
     sketches: no per-user shuffle."""
     log = _primary(spark, data_dir, *REGION)
     return log.groupBy(*_region_keys()).agg(
-        F.approx_count_distinct("user_id", REACH_SKETCH_RSD).cast("double").alias("users_estimate")
+        _estimated_users()
     )
 
 
@@ -298,7 +303,7 @@ def app_user_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct primary users per app id."""
     log = _primary(spark, data_dir, "appid")
     return log.groupBy(as_text("appid").alias("appid")).agg(
-        F.approx_count_distinct("user_id", REACH_SKETCH_RSD).cast("double").alias("users_estimate")
+        _estimated_users()
     )
 
 
