@@ -20,6 +20,14 @@ def _is_object(text: Column) -> Column:
     return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
 
 
+def _field(item: Column, name: str, *kinds: str) -> Column:
+    """Text of a field of a JSON object if its JSON type is one of ``kinds`` (``STRING``,
+    ``ARRAY``), else NULL; an array gives its compact JSON text."""
+    found = F.from_json(item, f"{name} variant").getField(name)
+    kind = F.regexp_extract(F.schema_of_variant(found), "^[A-Z]+", 0)
+    return F.when(kind.isin(*kinds), F.from_json(item, f"{name} string").getField(name))
+
+
 def parsed_response(response: Column | str) -> Column:
     """Struct ``(ok, regeocode)``: ``ok`` when the whole text is JSON with a non-zero status
     and a ``regeocode`` object that has at least one field."""
@@ -52,7 +60,7 @@ def valid_responses(responses: DataFrame, response_col: str = "response") -> Dat
 def business_areas(regeocode: Column | str) -> Column:
     """Names of the object items of ``addressComponent.businessAreas``, in order.
 
-    Items that are not objects, or whose name is missing or blank, are skipped; names stay
+    Items that are not objects, or whose name is no string or blank, are skipped; names stay
     whole (commas included). No list gives an empty array.
     """
     r = F.col(regeocode) if isinstance(regeocode, str) else regeocode
@@ -62,18 +70,20 @@ def business_areas(regeocode: Column | str) -> Column:
     )
     names = F.transform(
         F.filter(F.coalesce(items, F.array().cast("array<string>")), _is_object),
-        lambda it: F.from_json(it, "name string").getField("name"),
+        lambda it: _field(it, "name", "STRING"),
     )
     return F.filter(names, not_blank)
 
 
 def poi_items(regeocode: Column | str) -> Column:
-    """The object items of ``pois`` as structs ``(businessarea, type)`` of raw text."""
+    """The object items of ``pois`` as structs ``(businessarea, type)``. An area is a string
+    or the text of an array, a type is a string; other values are NULL."""
     r = F.col(regeocode) if isinstance(regeocode, str) else regeocode
     items = F.from_json(F.from_json(r, "pois string").getField("pois"), "array<string>")
     return F.transform(
         F.filter(F.coalesce(items, F.array().cast("array<string>")), _is_object),
-        lambda it: F.from_json(it, "businessarea string, type string"),
+        lambda it: F.struct(_field(it, "businessarea", "STRING", "ARRAY").alias("businessarea"),
+                            _field(it, "type", "STRING").alias("type")),
     )
 
 

@@ -116,3 +116,13 @@ def test_uncached_cells_pick_smallest_point(spark):
     got = {r.geohash: (r.long, r.lat) for r in geo.uncached_cells(log, cache).collect()}
     assert got["wx4eqxyq"] == (116.31, 39.99)
     assert len(got) == 2
+
+
+def test_json_values_are_judged_by_type(spark):
+    text = ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"Pier"},{"name":7},'
+            '{"name":["x"]},{"name":{"a":1}}]},"pois":[{"businessarea":5,"type":"inn"},'
+            '{"businessarea":{"a":1},"type":[]},{"businessarea":["Pier"],"type":5},{"businessarea":"Pier"}]}}')
+    valid = geocoder.valid_responses(spark.createDataFrame([(text,)], "response string"))
+    assert valid.select(geocoder.business_areas("_regeocode")).first()[0] == ["Pier"]
+    assert {r.businessarea: r.n for r in geocoder.poi_area_counts(valid).collect()} == {'["Pier"]': 1, "Pier": 1}
+    assert {r.type: r.n for r in geocoder.poi_type_counts(valid).collect()} == {"inn": 1}
