@@ -5,7 +5,8 @@
 
 Jobs whose result is a report are written where the job says (text lines, a SQL table,
 JSON folders, a snapshot store, the daily profile store); the rest are written as Parquet
-to ``OUT_DIR/JOB``.
+to ``OUT_DIR/JOB``. Jobs that consume the topic keep their offsets and tables in
+``OUT_DIR/JOB_state``, so running one again reads only new records.
 """
 
 from __future__ import annotations
@@ -61,10 +62,13 @@ def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, table: str |
         audience.save_profiles(audience.profiles_from_store(spark, data_dir, store), target)
     elif job in ("daily_id_set_profiles", "profile_store_day_overwrite"):
         rows = audience.daily_id_set_profiles(spark, data_dir, day)
-        audience.save_daily_profiles(rows, os.path.join(out_dir, "profile_store"))
+        audience.save_daily_profiles(rows, os.path.join(out_dir, "profile_store"), day)
     elif job == "area_cache_refresh":
         places.save_area_cache(places.refreshed_area_cache(spark, data_dir),
                                os.path.join(out_dir, "area_cache"))
+    elif job in topics.STREAM_JOBS:
+        state = os.path.join(out_dir, f"{job}_state")
+        JOBS[job](spark, data_dir, state=state).write.mode("overwrite").parquet(target)
     elif job == "unified_user_profiles":
         users.save_unified_profiles(JOBS[job](spark, data_dir), target)
     else:

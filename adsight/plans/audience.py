@@ -186,9 +186,10 @@ def daily_id_set_profiles(spark: SparkSession, data_dir: str, day: str = DEFAULT
     return prof.daily_id_set_rows(id_set_profiles(spark, data_dir), day)
 
 
-def save_daily_profiles(rows: DataFrame, store: str) -> None:
-    """Store the rows under their day, replacing that day only; creates the store."""
-    sinks.write_day(rows, store)
+def save_daily_profiles(rows: DataFrame, store: str, day: str) -> None:
+    """Store the rows of ``day``, replacing that day only, also by nothing; creates the
+    store."""
+    sinks.replace_day(rows, store, day)
 
 
 def profile_store_day_overwrite(spark: SparkSession, data_dir: str,
@@ -198,7 +199,7 @@ def profile_store_day_overwrite(spark: SparkSession, data_dir: str,
     store = scratch_path(spark, "profile-store")
     existing = read_table(spark, data_dir, "profile_store").select("user_id", "tags", "day")
     sinks.write_day(existing, store)
-    save_daily_profiles(daily_id_set_profiles(spark, data_dir, day), store)
+    save_daily_profiles(daily_id_set_profiles(spark, data_dir, day), store, day)
     return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 

@@ -53,10 +53,18 @@ def write_partitioned_json(df: DataFrame, keys: Sequence[str], path: str,
     df.repartition(*cols).write.mode(mode).partitionBy(*keys).json(path)
 
 
+def replace_day(df: DataFrame, path: str, day: str, day_col: str = "day") -> None:
+    """Make the rows of ``df`` for ``day`` the whole content of that day in a store
+    partitioned by day. Without such rows the day is empty afterwards; other days stay."""
+    rows = df.where(F.col(day_col) == day).drop(day_col)
+    rows.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+
+
 def write_day(df: DataFrame, path: str, day_col: str = "day") -> None:
     """Write rows into a store partitioned by day, replacing only the days present in ``df``.
 
-    The store is created when absent; other days stay as they are.
+    The store is created when absent; other days stay as they are. A day without rows is
+    not present: use ``replace_day`` to replace one whatever its rows.
     """
     (
         df.write.mode("overwrite")
@@ -67,10 +75,13 @@ def write_day(df: DataFrame, path: str, day_col: str = "day") -> None:
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """All snapshots under ``root`` (column ``version``), or None when there is none."""
+    """All snapshots under ``root`` (column ``version``), or None when there is no such
+    folder. A store that exists but can't be read is an error."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -27,6 +27,13 @@ def test_day_overwrite_keeps_other_days(spark, tmp_path):
     assert got == [("u1", "a,1", "2026-11-01"), ("u3", "c,2", "2026-11-02")]
 
 
+def test_day_without_rows_is_emptied(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), "user_id string, tags string, day string"
+    sinks.write_day(spark.createDataFrame([("u1", "a,1", "2026-11-01"), ("u2", "b,1", "2026-11-02")], schema), store)
+    sinks.replace_day(spark.createDataFrame([], schema), store, "2026-11-02")
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(store).collect()] == [("u1", "a,1", "2026-11-01")]
+
+
 def test_snapshots_keep_earlier_versions(spark, tmp_path):
     store = str(tmp_path / "names")
     v1 = spark.createDataFrame([("a", "A"), ("b", "B")], "appid string, appname string")
