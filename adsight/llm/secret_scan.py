@@ -1,7 +1,7 @@
 """Finding credentials in texts: three known forms, and strings that look like nothing else.
 
 Beside assignments to names such as ``password``, cloud access keys and long hexadecimal
-strings, a long string that follows a sensitive word is a secret if it can't be guessed.
+strings, a long string with digits after a sensitive word is a secret if it can't be guessed.
 That is measured by compression: a zstandard dictionary trained on the corpus knows its
 words and identifiers, and the string's novelty is how many bytes it adds to the compressed
 text around it. Words, paths and repeated names add few bytes for their length; keys add
@@ -24,7 +24,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+LONG_STRING = r"(?=[A-Za-z+/_=.~-]*[0-9])[A-Za-z0-9+/_=.~-]{16,}"  # with a digit in it
+CANDIDATE = re.compile(LONG_STRING)
 SENSITIVE = re.compile(r"(?i)passw|pwd|secret|token|credential|auth|bearer|private|login|\bkey|[_-]key", re.ASCII)
 CONTEXT_CHARACTERS = 48
 MIN_NOVELTY = 0.8
@@ -63,10 +64,12 @@ def novel_spans(text: str, known: list[Span], compressor: PrimedCompressor,
 
 def fit_dictionary(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> bytes:
     """A dictionary of the corpus's usual words and identifiers, from the ``sample_texts``
-    rows with the smallest hashed keys."""
+    rows with the smallest hashed keys. Long strings with digits are left out of it, so that
+    no key of the corpus counts as usual."""
     ids = docs.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample_texts)
     sample = docs.select(key, text).join(F.broadcast(ids), key)  # bounded by the sample size
-    return train_dictionary(sample_pieces(sample, text), DICTIONARY_BYTES)
+    usual = sample.select(F.regexp_replace(text, LONG_STRING, "").alias(text))
+    return train_dictionary(sample_pieces(usual, text), DICTIONARY_BYTES)
 
 
 def find_secrets(docs: DataFrame, dictionary: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -61,6 +61,8 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             judged.append(next((rules[path[:n]] for _, rules, lengths in reversed(stack)
                                 for n in lengths if path[:n] in rules), (None, None)))
         urls = frame[frame["rule"].isna()]
+        if urls.empty:
+            continue
         yield pd.DataFrame({"id": urls["id"], "host": urls["host"], "path": urls["path"],
                             "rule": [r for r, _ in judged], "verdict": [v for _, v in judged]})
 
