@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 BYTE_BPE = "byte_bpe_50k.json"
-MEMO_WORDS = 1_200_000
+MEMO_WORDS = 900_000
 
 _BYTE_LEVEL_SPACE = "Ġ"  # how byte-level vocabularies write a space
 
