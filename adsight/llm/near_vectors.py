@@ -91,7 +91,8 @@ def _probes(units: np.ndarray, quantiser: Quantiser, lists: np.ndarray, min_cosi
     A near-duplicate lies within a known distance r. It falls into another list if it is
     displaced past the plane midway between the two centres. Along any one of d dimensions
     a displacement of r measures r / sqrt(d) on average, and lists more than
-    ``PROBE_DEVIATIONS`` times that away are left out.
+    ``PROBE_DEVIATIONS`` times that away are left out. Of two lists that reach each other
+    only one side seeks, by a rule that gives every list its share.
     """
     centres = quantiser.centres
     reach = PROBE_DEVIATIONS * math.sqrt((2 - 2 * min_cosine) / units.shape[1])
@@ -99,7 +100,9 @@ def _probes(units: np.ndarray, quantiser: Quantiser, lists: np.ndarray, min_cosi
     gap = half - np.take_along_axis(half, lists[:, None], axis=1)
     apart = np.sqrt(np.maximum((centres * centres).sum(axis=1) + (centres[lists] ** 2).sum(axis=1)[:, None]
                                - 2 * centres[lists] @ centres.T, 0))
-    return [np.flatnonzero(row) for row in gap <= reach * apart]
+    own, other = lists[:, None], np.arange(len(centres))
+    seeks = (own == other) | (((own + other) % 2 == 1) == (other < own))
+    return [np.flatnonzero(row) for row in (gap <= reach * apart) & seeks]
 
 
 def fit_quantiser(vectors: DataFrame, rows: int, key: str, vector: str, sample_rows: int = SAMPLE_ROWS) -> Quantiser | None:
@@ -151,12 +154,12 @@ def _blocks(index: DataFrame) -> DataFrame:
     own, every = (lambda n: F.pmod(F.xxhash64("entry"), n)), (lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
     members = index.join(sizes, "list").withColumn("stored_block", own(F.col("stored_blocks"))).withColumn(
         "seeking_block", every(F.col("seeking_blocks")))
-    seekers = index.withColumn("list", F.explode("probes")).join(sizes, "list").withColumn(
+    seekers = index.withColumn("home", F.col("list")).withColumn("list", F.explode("probes")).join(sizes, "list").withColumn(
         "seeking_block", own(F.col("seeking_blocks"))).withColumn("stored_block", every(F.col("stored_blocks")))
     place = ["list", "stored_block", "seeking_block"]
-    return members.select(*place, "entry", "copies", "unit", "codes", "error").unionByName(
-        seekers.select(*place, "entry", F.lit(None).cast("long").alias("copies"), "unit",
-                       F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error")))
+    return members.select(*place, "entry", "copies", "unit", "codes", "error", F.lit(False).alias("visits")).unionByName(
+        seekers.select(*place, "entry", "copies", "unit", F.lit(None).cast("binary").alias("codes"),
+                       F.lit(None).cast("double").alias("error"), (F.col("home") != F.col("list")).alias("visits")))
 
 
 def link_entries(index: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
@@ -178,12 +181,14 @@ def link_entries(index: DataFrame, quantiser: Quantiser, min_cosine: float) -> D
             close[left[some], right[some]] = np.einsum("ij,ij->i", units[left[some]], others[right[some]]) >= min_cosine
         left_ids, right_ids = seekers["entry"].to_numpy(), members["entry"].to_numpy()
         close &= left_ids[:, None] != right_ids
-        links = close @ members["copies"].to_numpy().astype(np.int64)
+        links = close @ members["copies"].to_numpy()
+        # Entries of this list seek each other here; those of other lists are only met once.
+        met_links = (seekers["copies"].to_numpy() * seekers["visits"].to_numpy()) @ close
         of_left, of_right = group_centres(close)
         found, met = of_left >= 0, of_right >= 0
         return pd.DataFrame({
             "entry": np.concatenate([left_ids[found], right_ids[met]]),
-            "links": np.concatenate([links[found], np.zeros(met.sum(), np.int64)]),
+            "links": np.concatenate([links[found], met_links[met]]),
             "centre": left_ids[np.concatenate([of_left[found], of_right[met]])]})
 
     return _blocks(index).groupBy("list", "stored_block", "seeking_block").applyInPandas(
