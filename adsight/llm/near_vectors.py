@@ -36,6 +36,8 @@ PART_DIMENSIONS = 4
 PART_CODES = 64
 BLOCK_ROWS = 1024
 PROBE_DEVIATIONS = 4.0
+# More than single precision can change an estimated cosine by.
+ROUNDING = 1e-4
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -77,11 +79,13 @@ class Quantiser:
         return lists, codes, np.sqrt(squares)
 
     def estimate(self, units: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
-        """Estimated cosines of vectors to the entries of one list, by table lookup."""
-        total = np.repeat((units @ self.centres[number])[:, None], len(codes), axis=1)
+        """Estimated cosines of the entries of one list (rows) to vectors (columns), by table
+        lookup in single precision."""
+        across = np.ascontiguousarray(units.T, dtype=np.float32)
+        total = np.repeat((self.centres[number].astype(np.float32) @ across)[None], len(codes), axis=0)
         for i, part in enumerate(self.parts):
-            table = units[:, i * PART_DIMENSIONS:(i + 1) * PART_DIMENSIONS] @ part.T
-            total += table[:, codes[:, i]]
+            table = part.astype(np.float32) @ across[i * PART_DIMENSIONS:(i + 1) * PART_DIMENSIONS]
+            total += table[codes[:, i]]
         return total
 
 
@@ -173,8 +177,9 @@ def link_entries(index: DataFrame, quantiser: Quantiser, min_cosine: float) -> D
             return pd.DataFrame({"entry": [], "links": [], "centre": []}, dtype="int64")
         units, others = (np.frombuffer(b"".join(side["unit"])).reshape(len(side), -1) for side in (seekers, members))
         codes = np.frombuffer(b"".join(members["codes"]), np.uint8).reshape(len(members), -1)
-        close = quantiser.estimate(units, int(block["list"].iloc[0]), codes)
-        close = close >= min_cosine - members["error"].to_numpy() - 1e-9
+        least = min_cosine - members["error"].to_numpy() - ROUNDING
+        close = quantiser.estimate(units, int(block["list"].iloc[0]), codes) >= least[:, None]
+        close = np.ascontiguousarray(close.T)
         left, right = np.nonzero(close)
         for i in range(0, len(left), 65536):
             some = slice(i, i + 65536)
