@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.operators import profiles as prof
+from adsight.operators.attribution import CLICK, WINDOW_SECONDS, attribute_clicks
+from adsight.operators.history import merge_profile_days
 from adsight.operators.ids import all_ids, identified_rows, primary_id
+from adsight.operators.lookalike import similar_users
 from adsight.operators.tags import PROFILE_TAGGERS, sum_tags, tag_rows
 from adsight.plans.ingest import app_dictionary, publish_dictionary, stop_word_set
 from adsight.plans.sqltext import (
@@ -203,6 +206,27 @@ def profile_store_day_overwrite(spark: SparkSession, data_dir: str,
     return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
+def profile_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lasting profile per person from all days of the profile store."""
+    return merge_profile_days(read_table(spark, data_dir, "profile_store"))
+
+
+# ---------------------------------------------------------------- clicks
+
+def click_attribution(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Each click with the impressions that led up to it."""
+    return attribute_clicks(load_log(spark, data_dir), window_seconds)
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str, seed: DataFrame | None = None) -> DataFrame:
+    """How much every other user resembles the seed audience (``user_id``), by default the
+    users who clicked."""
+    if seed is None:
+        clicks = load_log(spark, data_dir).where((F.col("requestmode") == CLICK) & (F.col("iseffective") == 1))
+        seed = identified_rows(clicks).select(primary_id().alias("user_id"))
+    return similar_users(user_tag_profiles(spark, data_dir), seed)
+
+
 # ---------------------------------------------------------------- SQL restatements
 
 PRIMARY_USER_IDS_SQL = f"SELECT sessionid, {PRIMARY_ID} AS user_id FROM ad_log WHERE {HAS_ID}"
@@ -244,3 +268,35 @@ PROFILE_STORE_DAY_OVERWRITE_SQL = f"""
 SELECT user_id, tags, day FROM profile_store WHERE day <> '{DEFAULT_PROFILE_DAY}'
 UNION ALL ({DAILY_ID_SET_PROFILES_SQL})
 """
+_EVENTS = f"""SELECT sessionid, {PRIMARY_ID} AS user_id, requestdate, requestmode, try_cast(requestdate AS TIMESTAMP) AS t
+FROM ad_log WHERE {HAS_ID} AND iseffective = 1 AND regexp_full_match(requestdate, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+AND try_cast(requestdate AS TIMESTAMP) IS NOT NULL"""
+CLICK_ATTRIBUTION_SQL = f"""
+WITH e AS ({_EVENTS}),
+c AS (SELECT row_number() OVER () AS n, * FROM e WHERE requestmode = 3),
+i AS (SELECT * FROM e WHERE requestmode = 2)
+SELECT any_value(c.sessionid) AS sessionid, any_value(c.user_id) AS user_id, any_value(c.requestdate) AS clicked_at,
+       count(i.t)::BIGINT AS impressions, max(i.requestdate) AS impression_at,
+       arg_min(i.sessionid, {{'age': c.t - i.t, 's': i.sessionid}}) AS impression_sessionid
+FROM c LEFT JOIN i ON i.user_id = c.user_id AND i.t BETWEEN c.t - INTERVAL 24 HOUR AND c.t
+GROUP BY c.n
+"""
+LOOKALIKE_AUDIENCE_SQL = f"""
+WITH p AS ({USER_TAG_PROFILES_SQL}),
+s AS (SELECT DISTINCT {PRIMARY_ID} AS user_id FROM ad_log WHERE {HAS_ID} AND requestmode = 3 AND iseffective = 1),
+w AS (SELECT tag, sum(weight)::DOUBLE AS wanted FROM p WHERE user_id IN (SELECT user_id FROM s) GROUP BY tag)
+SELECT p.user_id, coalesce(sum(p.weight * w.wanted) / sqrt(sum(p.weight::DOUBLE * p.weight))
+                           / (SELECT sqrt(sum(wanted * wanted)) FROM w), 0)::DOUBLE AS similarity
+FROM p LEFT JOIN w USING (tag) WHERE p.user_id NOT IN (SELECT user_id FROM s) GROUP BY p.user_id
+"""
+PROFILE_HISTORY_MERGE_SQL = """
+WITH RECURSIVE r AS (SELECT list_filter(string_split(user_id, ','), lambda x: x <> '') AS ids, tags, day FROM profile_store),
+u AS (SELECT DISTINCT list_min(ids) AS a, unnest(ids) AS b FROM r),
+e AS (SELECT a, b FROM u UNION SELECT b, a FROM u),
+reach(id, root) AS (SELECT a, a FROM e UNION SELECT e.b, reach.root FROM reach JOIN e ON reach.id = e.a),
+c AS (SELECT id, min(root) AS person FROM reach GROUP BY id),
+t AS (SELECT list_min(ids) AS id, day, unnest(regexp_extract_all(tags, '(?s)(.*?),([0-9]{1,9})(?:,|$)', 1)) AS tag,
+             unnest(regexp_extract_all(tags, '(?s)(.*?),([0-9]{1,9})(?:,|$)', 2))::BIGINT AS weight
+      FROM r WHERE len(ids) > 0)
+SELECT c.person, t.tag, sum(t.weight)::BIGINT AS weight, max(t.day) AS last_day FROM t JOIN c USING (id) GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.operators import geo
+from adsight.operators.history import cache_version_changes
 from adsight.operators.ids import has_identifier, primary_id
 from adsight.plans.sqltext import HAS_ID, PRIMARY_ID, nb, with_cells
 from adsight.schema import ID_COLUMNS
@@ -84,6 +85,11 @@ def area_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.latest_version(spark, store)
 
 
+def area_cache_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored version of the area cache holds and changed."""
+    return cache_version_changes(read_table(spark, data_dir, "area_cache_history"))
+
+
 def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of interest per business area over all valid answers."""
     valid = geocoder.valid_responses(read_table(spark, data_dir, "geo_responses"))
@@ -157,6 +163,20 @@ SELECT coalesce(c.geohash, n.geohash) AS geohash,
             WHEN n.geohash IS NOT NULL THEN n.areas ELSE c.areas END AS areas
 FROM area_cache c FULL OUTER JOIN n ON c.geohash = n.geohash
 """
+AREA_CACHE_VERSIONS_SQL = """
+WITH h AS (SELECT DISTINCT version, geohash, areas FROM area_cache_history),
+v AS (SELECT version, max(saved_at) AS saved_at, lag(version) OVER (ORDER BY version) AS prev
+      FROM area_cache_history GROUP BY version)
+SELECT version, saved_at,
+  (SELECT count(*) FROM h WHERE h.version = v.version) AS cells,
+  (SELECT count(*) FROM h WHERE h.version = v.version AND len(areas) > 0) AS cells_with_areas,
+  (SELECT count(*) FROM h WHERE h.version = v.version
+     AND NOT EXISTS (SELECT 1 FROM h o WHERE o.version = v.prev AND o.geohash = h.geohash)) AS cells_added,
+  (SELECT count(*) FROM h o WHERE o.version = v.prev AND len(o.areas) > 0
+     AND NOT EXISTS (SELECT 1 FROM h WHERE h.version = v.version AND h.geohash = o.geohash
+                     AND h.areas IS NOT DISTINCT FROM o.areas)) AS cells_overwritten
+FROM v
+"""
 _POIS = f"""SELECT p FROM ({_VALID}), unnest(json_extract(response, '$.regeocode.pois[*]')) AS t(p)
 WHERE json_type(p) = 'OBJECT'"""
 POI_AREA_COUNTS_SQL = f"""
