@@ -17,11 +17,11 @@ import os
 from pyspark.sql import SparkSession
 
 from adsight.operators.funnel import MEASURES
-from adsight.plans import audience, ingest, places, reports, topics, users
+from adsight.plans import audience, ingest, nightly, places, reports, topics, users
 
 JOBS = {
     name: getattr(module, name)
-    for module in (reports, ingest, places, audience, users, topics)
+    for module in (reports, ingest, places, audience, users, topics, nightly)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
@@ -64,8 +64,10 @@ def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, table: str |
         rows = audience.daily_id_set_profiles(spark, data_dir, day)
         audience.save_daily_profiles(rows, os.path.join(out_dir, "profile_store"), day)
     elif job == "area_cache_refresh":
-        places.save_area_cache(places.refreshed_area_cache(spark, data_dir),
-                               os.path.join(out_dir, "area_cache"))
+        store = os.path.join(out_dir, "area_cache")
+        places.save_area_cache(places.refreshed_area_cache(spark, data_dir, store), store)
+    elif job == "nightly_profile_run":
+        nightly.nightly_profile_run(spark, data_dir, day, out_dir)
     elif job in topics.STREAM_JOBS:
         state = os.path.join(out_dir, f"{job}_state")
         JOBS[job](spark, data_dir, state=state).write.mode("overwrite").parquet(target)

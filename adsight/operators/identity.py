@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adsight.operators.components import connected_components
 from adsight.operators.ids import all_ids, identified_rows
+from adsight.operators.profiles import packed_tags
 from adsight.schema import ID_COLUMNS
 from adsight.operators.tags import TAG_STRUCT, UNIFIED_TAGGERS, sum_tags, tag_rows
 
@@ -120,6 +121,22 @@ def unified_profiles(log: DataFrame, comps: DataFrame, dictionary: DataFrame,
     return sum_tags(joined.select("component", "tag", "weight"), ["component"])
 
 
+def pack_members(profiles: DataFrame, comps: DataFrame) -> DataFrame:
+    """``(component, members, tags)``: one row per merged user, with its sorted identifiers
+    and its packed profile."""
+    members = comps.groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("members"))
+    tags = profiles.groupBy("component").agg(packed_tags().alias("tags"))
+    return members.join(tags, "component").select("component", "members", "tags")
+
+
+def packed_users(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame, area_cache: DataFrame,
+                 exclude: DataFrame | None = None) -> DataFrame:
+    """The merged users of a log, packed. ``exclude`` (column ``id``) names placeholder
+    identifiers that link nothing; without it a user shares a row with all whom one links."""
+    comps = components(log, exclude)
+    return pack_members(unified_profiles(log, comps, dictionary, stop_words, area_cache), comps)
+
+
 def component_sizes(log: DataFrame, comps: DataFrame) -> DataFrame:
     """``(component, members, rows)``: identifiers per merged user and the log rows whose
     identifiers lie in it."""

@@ -67,10 +67,14 @@ def uncached_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.uncached_cells(load_log(spark, data_dir), read_table(spark, data_dir, "area_cache"))
 
 
-def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area cache with the newest valid answers merged in."""
+def refreshed_area_cache(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The area cache with the newest valid answers merged in: the last version under
+    ``store`` if there is one, else the table ``area_cache``."""
+    cache = sinks.latest_version(spark, store) if store else None
+    if cache is None:
+        cache = read_table(spark, data_dir, "area_cache")
     answers = _answers(spark, data_dir).withColumnRenamed("response", "tiebreak")
-    return geo.refresh_area_cache(read_table(spark, data_dir, "area_cache"), answers)
+    return geo.refresh_area_cache(cache, answers)
 
 
 def save_area_cache(cache: DataFrame, store: str) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adsight.operators import identity
 from adsight.operators.components import connected_components
-from adsight.operators.profiles import first_rows, packed_tags
+from adsight.operators.profiles import first_rows
 from adsight.plans.ingest import app_dictionary, stop_word_set
 from adsight.plans.sqltext import ALL_IDS, HAS_ID, tag_rows_with_areas_sql
 from adsight.sources.tables import load_log, read_table
@@ -46,19 +46,10 @@ def save_unified_profiles(profiles: DataFrame, out_dir: str) -> None:
     profiles.write.mode("overwrite").parquet(out_dir)
 
 
-def _packed(profiles: DataFrame, comps: DataFrame) -> DataFrame:
-    members = comps.groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("members"))
-    tags = profiles.groupBy("component").agg(packed_tags().alias("tags"))
-    return members.join(tags, "component").select("component", "members", "tags")
-
-
 def unified_packed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per merged user: sorted members and the packed, tag-ordered profile."""
     dictionary, stop, cache = _side(spark, data_dir)
-    log = load_log(spark, data_dir)
-    comps = identity.components(log)
-    profiles = identity.unified_profiles(log, comps, dictionary, stop, cache)
-    return _packed(profiles, comps)
+    return identity.packed_users(load_log(spark, data_dir), dictionary, stop, cache)
 
 
 def unified_profile_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -73,7 +64,7 @@ def unified_profile_preview(spark: SparkSession, data_dir: str, n: int = 20) ->
     first = comps.select("component").distinct().orderBy("component").limit(n)
     chosen = comps.join(first, "component", "left_semi")
     profiles = identity.unified_profiles(log, chosen, dictionary, stop, cache)
-    return first_rows(_packed(profiles, chosen), "component", n)
+    return first_rows(identity.pack_members(profiles, chosen), "component", n)
 
 
 def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
