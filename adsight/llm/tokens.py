@@ -1,7 +1,8 @@
 """Turning texts into token ids with the tokenizers library, quickly.
 
 Text repeats its words, so each task keeps a bounded memo from a word to its ids and only
-sends words it has not met to the tokenizer. A byte-level tokenizer with the usual split
+sends words it has not met to the tokenizer. A full memo drops the words that were met
+only once, which are most of them. A byte-level tokenizer with the usual split
 pattern never lets a token cross the space before a word, which makes the ids of a text
 the ids of its words in a row. Texts with runs of white space, where that does not hold,
 and tokenizers of any other kind are encoded whole.
@@ -12,13 +13,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
 
 BYTE_BPE = "byte_bpe_50k.json"
-MEMO_WORDS = 900_000
+MEMO_WORDS = 600_000
 
 _BYTE_LEVEL_SPACE = "Ġ"  # how byte-level vocabularies write a space
 
@@ -54,6 +55,15 @@ class TextEncoder:
         self._memo: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)  # of each known word's ids; word n's start at the end of n - 1
+        self._met_again = np.zeros(1, dtype=bool)  # by number of the word
+
+    def _forget_rare(self) -> None:
+        """Drop the words that haven't been met again since they were learned or last kept."""
+        again, sizes = self._met_again[1:], np.diff(self._ends)
+        words = list(compress(self._memo, again))  # the memo holds words in the order of their numbers
+        ids = self._ids[:self._ends[-1]][np.repeat(again, sizes)]
+        self._forget()
+        self._remember(words, ids, np.cumsum(sizes[again]))
 
     def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         used = self._ends[-1]
@@ -62,6 +72,7 @@ class TextEncoder:
         self._ids[used:used + len(ids)] = ids
         self._memo.update(zip(words, range(len(self._ends), len(self._ends) + len(words))))
         self._ends = np.concatenate([self._ends, used + ends])
+        self._met_again = np.concatenate([self._met_again, np.zeros(len(words), dtype=bool)])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
@@ -93,13 +104,14 @@ class TextEncoder:
         if not self._by_word:
             return [self._whole(t) for t in texts]
         if len(self._memo) > self._memo_words:
-            self._forget()
+            self._forget_rare()
         # NUL marks a text's first word, so texts that hold one are encoded whole.
         whole = {i: self._whole(text) for i, text in enumerate(texts) if "\x00" in text}
         split = [("\x00" + ("" if i in whole else text)).split(" ") for i, text in enumerate(texts)]
         words = list(chain.from_iterable(split))
         text_ends = np.cumsum([len(own) for own in split])
         numbers = np.fromiter(map(self._memo.get, words, repeat(0)), dtype=np.int64, count=len(words))
+        self._met_again[numbers] = True
         unseen = np.flatnonzero(numbers == 0)
         if len(unseen):
             new = [words[i] for i in unseen]
