@@ -93,15 +93,19 @@ def vertices(log: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
     placed = first_id_tags(log, dictionary, stop_words, area_cache).withColumnRenamed(
         "first_id", "id"
     )
-    lists = id_list_counts(log)
-    every = lists.select(F.explode("ids").alias("id")).distinct()
-    firsts = lists.select(F.get("ids", 0).alias("id"))
-    never_first = every.join(firsts, "id", "left_anti").select(
+    places = id_list_counts(log).select(F.posexplode("ids").alias("place", "id"))
+    never_first = places.groupBy("id").agg(F.min("place").alias("place")).where("place > 0").select(
         "id", F.lit(None).cast("string").alias("tag"), F.lit(0).cast("long").alias("weight")
     )
     return placed.unionByName(never_first)
 
 
+def rows_of(log: DataFrame, comps: DataFrame) -> DataFrame:
+    """Log rows whose first identifier is among the vertices of ``comps``."""
+    ids = comps.select(F.col("id").alias("_vertex"))
+    return log.join(ids, F.get(all_ids(), F.lit(0)) == F.col("_vertex"), "left_semi")
+
+
 def attach_components(df: DataFrame, comps: DataFrame, id_col: str = "id") -> DataFrame:
     """Rows of ``df`` with the ``component`` of their vertex ``id_col`` (inner join on the
     one-row-per-vertex label table)."""

@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 
 # Buckets over which rows that cannot match are spread.
 UNMATCHED_BUCKETS = 4096
-# Columns used to spread unmatched rows, in order of preference: ones the jobs read anyway
-# and that vary from row to row. Hashing only these keeps Parquet column pruning intact.
-SPREAD_CANDIDATES = ("user_id", "first_id", "user_ids", "sessionid", "appname", "requestmode",
-                     "processnode", "client", "winprice")
+# Who a row belongs to; jobs that have such a column spread unmatched rows by it alone, so
+# the scan reads nothing just for that. Adaptive execution splits what one user piles up.
+USER_COLUMNS = ("user_id", "first_id", "user_ids")
+# Otherwise, columns that vary from row to row, in order of preference.
+SPREAD_CANDIDATES = ("sessionid", "appname", "requestmode", "processnode", "client", "winprice")
 
 
 def spread_columns(rows: DataFrame, limit: int = 3) -> list[str]:
-    """Up to ``limit`` columns of ``rows`` to hash when spreading unmatched rows."""
+    """The columns of ``rows`` to hash when spreading unmatched rows: the one that names the
+    user, else up to ``limit`` others."""
+    users = [c for c in USER_COLUMNS if c in rows.columns]
+    if users:
+        return users[:1]
     return [c for c in SPREAD_CANDIDATES if c in rows.columns][:limit]
 
 

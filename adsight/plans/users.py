@@ -55,15 +55,15 @@ def unified_packed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_profile_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` packed merged-user profiles in component order, with their rank.
 
-    The ``n`` smallest labels are picked from the label table first, so only those
-    components are packed.
+    The ``n`` smallest labels are picked from the label table first, so only the log rows of
+    those components are tagged and packed.
     """
     dictionary, stop, cache = _side(spark, data_dir)
     log = load_log(spark, data_dir)
     comps = identity.components(log)
     first = comps.select("component").distinct().orderBy("component").limit(n)
     chosen = comps.join(first, "component", "left_semi")
-    profiles = identity.unified_profiles(log, chosen, dictionary, stop, cache)
+    profiles = identity.unified_profiles(identity.rows_of(log, chosen), chosen, dictionary, stop, cache)
     return first_rows(identity.pack_members(profiles, chosen), "component", n)
 
 
