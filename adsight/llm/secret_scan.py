@@ -4,8 +4,9 @@ Beside assignments to names such as ``password``, cloud access keys and long hex
 strings, a long string with digits after a sensitive word is a secret if it can't be guessed.
 That is measured by compression: a zstandard dictionary trained on the corpus knows its
 words and identifiers, and the string's novelty is how many bytes it adds to the compressed
-text around it. Words, paths and repeated names add few bytes for their length; keys add
-nearly one byte per character.
+text around it. Words, paths and usual names add few bytes for their length; keys add
+nearly one byte per character. Other long strings around it are left out, or a key that
+stands there twice would make itself look known.
 """
 
 from __future__ import annotations
@@ -48,14 +49,17 @@ def known_spans(text: str) -> list[Span]:
 def novel_spans(text: str, known: list[Span], compressor: PrimedCompressor,
                 min_novelty: float = MIN_NOVELTY) -> list[Span]:
     """Further strings after a sensitive word that add at least ``min_novelty`` compressed
-    bytes per character to what surrounds them."""
+    bytes per character to the words around them."""
     spans = []
+    words = None  # the text with its long strings blanked
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
         before = text[max(0, start - CONTEXT_CHARACTERS):start]
         if not SENSITIVE.search(before) or any(s < end and start < e for s, _, e in known):
             continue
-        around = (before + text[end:end + CONTEXT_CHARACTERS]).encode()
+        if words is None:
+            words = CANDIDATE.sub(lambda m: " " * len(m[0]), text)
+        around = (words[max(0, start - CONTEXT_CHARACTERS):start] + words[end:end + CONTEXT_CHARACTERS]).encode()
         added = compressor.size(around + match[0].encode()) - compressor.size(around)
         if added >= min_novelty * (end - start):
             spans.append((start, 3, end))
