@@ -6,7 +6,8 @@ That is measured by compression: a zstandard dictionary trained on the corpus kn
 words and identifiers, and the string's novelty is how many bytes it adds to the compressed
 text around it. Words, paths and usual names add few bytes for their length; keys add
 nearly one byte per character. Other long strings around it are left out, or a key that
-stands there twice would make itself look known.
+stands there twice would make itself look known. A long string is measured in pieces: in a
+whole one, zstandard would also save what its alphabet leaves unused of each byte.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsight.llm.compression import PrimedCompressor, sample_pieces, train_dictionary
+from adsight.llm.compression import PrimedCompressor, pieces, sample_pieces, train_dictionary
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -60,7 +61,8 @@ def novel_spans(text: str, known: list[Span], compressor: PrimedCompressor,
         if words is None:
             words = CANDIDATE.sub(lambda m: " " * len(m[0]), text)
         around = (words[max(0, start - CONTEXT_CHARACTERS):start] + words[end:end + CONTEXT_CHARACTERS]).encode()
-        added = compressor.size(around + match[0].encode()) - compressor.size(around)
+        alone = compressor.size(around)
+        added = sum(compressor.size(around + piece) - alone for piece in pieces(match[0].encode()))
         if added >= min_novelty * (end - start):
             spans.append((start, 3, end))
     return spans
