@@ -1,19 +1,15 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
-
-A suffix array sorts the text from every position on, so that repeats become neighbours.
-Here only some positions are kept: in every 16 successive ones, the one whose next eight
-words have the smallest hash. The choice depends on the words alone, so wherever a passage
-of ``MIN_WORDS`` words stands, the same positions in it are kept, the first of them early
-enough that ``PREFIX_WORDS`` words of the passage follow.
-
-A kept position is sorted by the hash of these words, then by one byte for each further
-word to the right, then to the left. Neighbours with the same hash are extended by these
-bytes in both directions, and count if they reach ``MIN_WORDS`` in all. Longer passages are
-the union of what overlapping positions find. One byte per word means that an extension can
-go a word too far once in 255 times.
-
-Positions are sorted by range, so a passage in very many documents spreads over tasks; the
-first and last rows of each range are then compared with each other.
+"""Passages that repeat across documents, found by windows of ``MIN_WORDS`` words.
+
+A window is shared if it stands in several documents. Most aren't, so windows are first told
+apart by a part of them: of the 16 positions where ``PREFIX_WORDS`` words of a window can
+begin, the one whose next eight words have the smallest hash. The choice depends on the words
+alone, so equal windows choose the same part, and successive windows mostly share one. There
+is a row for each part, with the hashes of the windows that chose it.
+
+Rows are sorted by range, by the hash of the part and then by document. Windows are compared
+within the rows of one part, each with all others. The rows of a part in very many places
+spread over tasks: their windows, and those of the first and last part of each range, are
+counted across tasks instead.
 """
 
 from __future__ import annotations
@@ -32,9 +28,10 @@ MIN_WORDS = 50
 CHOICE = 16
 CHOICE_WORDS = 8
 PREFIX_WORDS = MIN_WORDS - CHOICE + 1
-SIDE = CHOICE - 1  # words kept on either side of the prefix
+GROUP_ROWS = 50_000  # more rows with the same prefix are compared across tasks
 BASE = 0x9E3779B97F4A7C15
-SUFFIX = "prefix long, around binary, doc long, place int"
+PARTS = "prefix long, doc long, start int, windows binary"
+SPANS = "doc long, start long, end long, partner long, window long, leads boolean"
 
 
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -47,65 +44,90 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return runs if length % 2 == 0 else runs[:-1] * np.uint64(BASE) + words[length - 1:]
 
 
-def suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The kept positions of a text, the hashes of the words that follow, and a row of bytes
-    for the words around those: first to the right, then from the position to the left."""
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(BASE)
+
+
+def window_parts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The parts that the windows of a text choose: their hashes, the first window of each
+    and how many there are; and 32 bits of hash for every window of the text."""
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), dtype=np.uint64)
     if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2 * SIDE), np.uint8)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
     prefixes = _run_hashes(words, PREFIX_WORDS)
-    order = _run_hashes(words, CHOICE_WORDS)[:len(prefixes)]
-    order = (order ^ order >> np.uint64(32)) * np.uint64(BASE)
-    windows = np.lib.stride_tricks.sliding_window_view(order, CHOICE)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    bytes_ = np.zeros(len(words) + 2 * SIDE, dtype=np.uint8)  # 0 stands for no word
-    bytes_[SIDE:-SIDE] = words % np.uint64(255) + np.uint64(1)
-    steps = np.arange(SIDE)
-    around = np.concatenate([SIDE + PREFIX_WORDS + steps, SIDE - 1 - steps])
-    return places, prefixes[places].view(np.int64), bytes_[places[:, None] + around]
-
-
-def _equal_words(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many words two rows of bytes have in common before the first difference."""
-    return np.logical_and.accumulate((left == right) & (left > 0), axis=1).sum(axis=1)
+    order = _mixed(_run_hashes(words, CHOICE_WORDS)[:len(prefixes)])
+    choices = np.lib.stride_tricks.sliding_window_view(order, CHOICE)
+    places = choices.argmin(axis=1) + np.arange(len(choices))
+    starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    windows = (_mixed(_run_hashes(words, MIN_WORDS)) >> np.uint64(32)).astype(np.uint32)
+    return prefixes[places[starts]].view(np.int64), starts, np.diff(np.r_[starts, len(places)]), windows
+
+
+def _spans(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
+    """What rows sorted by prefix and document share. If they are the ``whole`` of their
+    prefixes, a span for each row with shared windows; else every window with its hash, and
+    whether it ``leads``: it is the first here of the two smallest documents that hold it."""
+    prefix, docs, starts = (rows.column(i).to_numpy() for i in range(3))
+    if whole and len(prefix):  # most prefixes stand in one document only
+        heads = np.flatnonzero(np.r_[True, prefix[1:] != prefix[:-1]])
+        sizes = np.diff(np.r_[heads, len(prefix)])
+        kept = np.flatnonzero(np.repeat(docs[heads] != docs[heads + sizes - 1], sizes))
+        rows, prefix, docs, starts = rows.take(pa.array(kept)), prefix[kept], docs[kept], starts[kept]
+    data = rows.column(3).to_pylist()
+    counts = np.fromiter(map(len, data), np.int64, len(data)) // 4
+    row = np.repeat(np.arange(len(data)), counts)
+    at = starts[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = _mixed(prefix.view(np.uint64)[row] + np.frombuffer(b"".join(data), "<u4")).view(np.int64)
+    docs = docs[row]
+
+    order = np.lexsort((docs, hashes))
+    new_window = np.r_[True, np.diff(hashes[order]) != 0][:len(order)]
+    new_doc = np.r_[True, np.diff(docs[order]) != 0][:len(order)] & ~new_window
+    run = np.cumsum(new_window) - 1
+    others = np.flatnonzero(new_doc)
+    shared, first = np.unique(run[others], return_index=True)
+    seconds = others[first]  # where the second document of each shared window begins
+    if not whole:
+        leads = np.zeros(len(order), dtype=bool)
+        leads[order[new_window]] = leads[order[seconds]] = True
+        return pa.RecordBatch.from_arrays([
+            pa.array(docs), pa.array(at), pa.array(at + MIN_WORDS), pa.nulls(len(at), pa.int64()),
+            pa.array(hashes), pa.array(leads)], ["doc", "start", "end", "partner", "window", "leads"])
+    smallest = docs[order[new_window]]
+    second = smallest.copy()
+    second[shared] = docs[order[seconds]]
+    partners = np.empty_like(docs)
+    partners[order] = np.where(docs[order] == smallest[run], second[run], smallest[run])
+    found = np.flatnonzero(partners != docs)
+    heads = np.flatnonzero(np.r_[True, np.diff(row[found]) != 0][:len(found)])
+    ends = np.r_[heads[1:], len(found)][:len(heads)] - 1
+    partner = np.minimum.reduceat(partners[found], heads) if len(heads) else docs[:0]
+    return pa.RecordBatch.from_arrays([
+        pa.array(docs[found[heads]]), pa.array(at[found[heads]]), pa.array(at[found[ends]] + MIN_WORDS), pa.array(partner),
+        pa.nulls(len(heads), pa.int64()), pa.nulls(len(heads), pa.bool_())],
+        ["doc", "start", "end", "partner", "window", "leads"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that sorted suffixes share with their neighbours from other documents, then
-    the first and last suffixes as they are."""
-    held = first = None
+    """Spans from a range of sorted rows, and the windows to be counted across tasks."""
+    held = spread = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        rows = table.to_batches()[0]
-        first = first or rows.slice(0, 2)
-        prefix, docs, places = (rows.column(i).to_numpy() for i in (0, 2, 3))
-        around = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, 2 * SIDE)
-        run = np.cumsum(np.r_[0, (prefix[1:] != prefix[:-1]) | (docs[1:] != docs[:-1])])
-        starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
-        before, after = starts[run] - 1, np.r_[starts[1:], len(run)][run]
-        starts, ends, partners = places.astype(np.int64).copy(), places.astype(np.int64).copy(), docs.copy()
-        for other in (before, after):
-            mine = np.flatnonzero((other >= 0) & (other < len(run)))
-            mine = mine[prefix[mine] == prefix[other[mine]]]
-            right = _equal_words(around[mine, :SIDE], around[other[mine], :SIDE])
-            left = _equal_words(around[mine, SIDE:], around[other[mine], SIDE:])
-            good = PREFIX_WORDS + left + right >= MIN_WORDS
-            mine, left, right = mine[good], left[good], right[good]
-            starts[mine] = np.minimum(starts[mine], places[mine] - left)
-            ends[mine] = np.maximum(ends[mine], places[mine] + PREFIX_WORDS + right)
-            partners[mine] = docs[other[mine]]
-        found = np.flatnonzero(ends > starts)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(docs[found]), pa.array(starts[found]), pa.array(ends[found]), pa.array(partners[found]),
-            pa.nulls(len(found), pa.struct(list(rows.schema)))], ["doc", "start", "end", "partner", "edge"])
-        held = rows.slice(max(0, rows.num_rows - 64))  # these meet the next batch too
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        prefix = rows.column(0).to_numpy()
+        if spread is None:
+            spread = prefix[0]  # it may have begun in the range before
+        begin = int(np.searchsorted(prefix, spread, "right"))
+        last = max(begin, int(np.searchsorted(prefix, prefix[-1])))
+        if begin:
+            yield _spans(rows.slice(0, begin), whole=False)
+        yield _spans(rows.slice(begin, last - begin), whole=True)
+        held = rows.slice(last)
+        if held.num_rows > GROUP_ROWS:
+            spread = prefix[-1]
     if held is not None:
-        edges = pa.Table.from_batches([first, held.slice(max(0, held.num_rows - 2))]).combine_chunks().to_batches()[0]
-        none = pa.nulls(edges.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.StructArray.from_arrays(
-            edges.columns, fields=list(edges.schema))], ["doc", "start", "end", "partner", "edge"])
+        yield _spans(held, whole=False)  # it may go on in the next range
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,7 +135,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     covered by passages of at least ``MIN_WORDS`` words standing in other documents too.
 
     ``start`` and ``end`` number the document's words from 0, the end exclusive; ``partner``
-    is the smallest key among documents it was matched with. Words are compared as they are,
+    is the smallest key among the other documents that hold such a passage of it. Words are compared as they are,
     the white space between them isn't. Documents without such a passage have no row, nor
     have NULL and short texts. Keys are longs, and rows with the same key are one document:
     what only they share isn't reported. Rows with a NULL key and other columns are ignored.
@@ -123,23 +145,27 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 some = batch.slice(i, 256)
-                found = [suffixes(t or b"") for t in some.column(1).to_pylist()]
-                places, prefixes, around = (np.concatenate(part) for part in zip(*found))
-                owners = np.repeat(some.column(0).to_numpy(), [len(p) for p, _, _ in found])
-                around = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(2 * SIDE), len(around), [None, pa.py_buffer(np.ascontiguousarray(around))])
+                found = [window_parts(t or b"") for t in some.column(1).to_pylist()]
+                prefixes, starts, counts, windows = (np.concatenate(part) for part in zip(*found))
+                owners = np.repeat(some.column(0).to_numpy(), [len(p) for p, _, _, _ in found])
+                ends = np.cumsum(np.r_[0, 4 * counts]).astype(np.int32)
+                windows = pa.Array.from_buffers(
+                    pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(windows.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(prefixes), around.cast(pa.binary()), pa.array(owners),
-                    pa.array(places.astype(np.int32))], ["prefix", "around", "doc", "place"])
+                    pa.array(prefixes), pa.array(owners), pa.array(starts.astype(np.int32)), windows],
+                    ["prefix", "doc", "start", "windows"])
 
-    order = ["prefix", "around", "doc", "place"]
+    order = ["prefix", "doc", "start"]
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("binary"))
-    schema = f"doc long, start long, end long, partner long, edge struct<{SUFFIX.replace(' ', ':').replace(',:', ',')}>"
-    found = materialize(rows.mapInArrow(run, SUFFIX).repartitionByRange(*order).sortWithinPartitions(*order)
-                        .mapInArrow(_compare, schema), "repeated-passages")
-    edges = found.where("edge IS NOT NULL").select("edge.*").distinct()  # four rows a task at most
-    between = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, schema)
-    spans = found.unionByName(between).where("edge IS NULL").drop("edge")
+    found = materialize(rows.mapInArrow(run, PARTS).repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(_compare, SPANS), "repeated-passages")
+    holders = F.slice(F.array_sort(F.collect_set("doc")), 1, 2)  # of two documents a task at most
+    shared = materialize(found.where("leads").groupBy("window").agg(holders.alias("holders"))
+                         .where(F.size("holders") > 1), "shared-windows")
+    across = found.where("window IS NOT NULL").drop("partner").join(shared, "window").withColumn(
+        "partner", F.when(F.col("doc") == F.col("holders")[0], F.col("holders")[1]).otherwise(F.col("holders")[0]))
+    columns = ["doc", "start", "end", "partner"]
+    spans = found.where("window IS NULL").select(columns).unionByName(across.select(columns))
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
