@@ -51,3 +51,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RoundTable:
+    """The written table of an iteration, of which only the latest round is kept.
+
+    Each round reads the table of the one before and is written under a new name; then the
+    older one, which this object wrote itself, is removed. So an iteration takes the room of
+    two rounds at most, however long it runs.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label, self._path = spark, label, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        older, self._path = self._path, scratch_path(self._spark, self._label)
+        df.write.parquet(self._path)
+        if older is not None:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(older)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.schema(df.schema).parquet(self._path)
