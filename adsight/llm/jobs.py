@@ -6,6 +6,8 @@ account of what its operation did with every row.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from adsight.llm import (
     token_files,
     top_k,
     url_rules,
+    vector_codes,
 )
 from adsight.llm.text import word_count
 from adsight.llm.tokens import tokenizer_file
@@ -117,3 +120,14 @@ def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy("doc_id").agg(
         F.count("*").alias("n_passages"), F.sum(F.col("end") - F.col("start")).alias("repeated_words"),
         F.sort_array(F.collect_list(passage)).alias("passages"), F.min("partner").alias("shared_with"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight code book entries, how far off they are, and how far off all
+    embeddings with its label are together."""
+    coded = vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    books = ",".join(str(x) for book in coded.books.values() for x in book.ravel().tolist())
+    by_label = coded.rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.rows.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(books.encode()).hexdigest()).alias("codebooks_sha256"))
