@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.llm import (
+    decontamination,
+    filter_audit,
     mixing,
     near_vectors,
     packing,
@@ -131,3 +133,18 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.rows.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
         F.lit(hashlib.sha256(books.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which ones."""
+    found = decontamination.benchmark_passages(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    hits = F.size("hits").cast("long")
+    return found.select("doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual filters remove from each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
