@@ -7,22 +7,21 @@ so the documents are only counted, never filtered.
 
 Copies are found by tries. Texts are dealt out by range, between prefixes just long enough
 to tell sampled neighbours apart, so texts that share a long header are parted behind it.
-Each range is sorted and inserted into a compressed trie, whose terminals keep the smallest
-id seen and the documents counted there. A branch that the next text has left can't grow
-any more: it is read out and let go, so a task holds one path of the trie, not its range.
-Copies that a task meets together are counted together before they are sent.
+Each range is sorted and inserted into a compressed trie, whose terminals hold the smallest
+id of their text. A branch that the next text has left can't grow any more and is let go, so
+a task holds one path of the trie, not its range. Copies that a task meets together are sent
+as one text, and the documents of each, without their texts, learn what was found.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from itertools import permutations
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,6 @@ MAX_CAPITALS_PERCENT = 2
 SYMBOLS = b"#$%&*|"
 SAMPLE_TEXTS = 5000
 PREFIX_BYTES = 4096
-COUNTS_AT_ONCE = 50_000
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _CONTINUATIONS = bytes(range(0x80, 0xC0))  # every byte of a UTF-8 character but its first
@@ -70,52 +68,22 @@ def shared_length(a: bytes, b: bytes) -> int:
     return low
 
 
-@dataclass
-class Terminal:
-    """Where a text ends in the trie: its filters, and for each part and label its documents
-    as ``[smallest id, how many have that id, how many in all]``."""
-
-    depth: int
-    fails: int
-    smallest: object = None
-    groups: dict[tuple, list] = field(default_factory=dict)
-
-    def add(self, group: tuple, smallest: object, at_smallest: int, count: int) -> None:
-        if self.smallest is None or smallest < self.smallest:
-            self.smallest = smallest
-        own = self.groups.setdefault(group, [smallest, 0, 0])
-        if smallest < own[0]:
-            own[:2] = smallest, 0
-        if smallest == own[0]:
-            own[1] += at_smallest
-        own[2] += count
-
-    def counts(self) -> Iterator[tuple[tuple, int]]:
-        """``((*group, fails), documents)``: all but those with the smallest id are copies."""
-        for group, (smallest, at_smallest, count) in self.groups.items():
-            first = at_smallest if smallest == self.smallest else 0
-            yield (*group, self.fails), first
-            yield (*group, self.fails | COPY), count - first
-
-
 class TextTrie:
     """The last path of a compressed trie into which texts are inserted in order."""
 
     def __init__(self):
-        self._text, self._path = b"", []
-
-    def leave(self, depth: int) -> Iterator[Terminal]:
-        """Let go what lies below ``depth`` on the last path."""
-        while self._path and self._path[-1].depth > depth:
-            yield self._path.pop()
-
-    def insert(self, text: bytes, fails: int) -> tuple[Terminal, list[Terminal]]:
-        """The terminal of ``text``, and those of the branches that it has left."""
-        left = list(self.leave(shared_length(self._text, text)))
-        if not self._path or self._path[-1].depth < len(text):
-            self._path.append(Terminal(len(text), fails))
+        self._text: bytes = b""
+        self._path: list[tuple[int, object]] = []  # length of each text that ends on it, and its id
+
+    def insert(self, text: bytes, key: object) -> object:
+        """The id at the terminal of ``text``: ``key``, unless the text is there already."""
+        shared = shared_length(self._text, text)
+        while self._path and self._path[-1][0] > shared:
+            self._path.pop()  # texts are in order, so nothing comes to this branch any more
+        if not self._path or self._path[-1][0] < len(text):
+            self._path.append((len(text), key))
         self._text = text
-        return self._path[-1], left
+        return self._path[-1][1]
 
 
 def range_cuts(texts: DataFrame, ranges: int) -> list[bytes]:
@@ -148,67 +116,46 @@ def range_of(text: bytes, cuts: list[bytes]) -> int:
     return first + zlib.crc32(text) % (bisect_right(cuts, head) - first + 1)
 
 
-def count_failures(docs: DataFrame) -> DataFrame:
-    """``(part, good, toxic, fails, n)``: documents by the filters that they fail, as bits.
-    ``docs`` has ``id``, ``text`` (binary), ``part``, ``good`` and ``toxic``."""
+def judge_documents(docs: DataFrame) -> DataFrame:
+    """``(id, part, fails)`` of every row of ``docs``, which has ``id``, ``part`` and ``text``
+    (binary): the filters that it fails, as bits."""
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = range_cuts(docs.select("text"), ranges)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, part and label of a batch, with its range."""
+        """A row for each text of a batch, with its documents."""
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            groups: dict[tuple, list] = {}
-            for key, *group in zip(*(column.to_pylist() for column in batch.columns)):
-                own = groups.setdefault((*group, key is None), [key, 0, 0])
-                if own[1] and key is not None and key < own[0]:
-                    own[:2] = key, 0
-                own[1] += key == own[0]
-                own[2] += 1
-            texts = [group[0] for group in groups]
-            known = {text: (range_of(text, cuts), failed_filters(text)) for text in set(texts)}
+            members: dict[bytes, list[dict]] = {}
+            for key, part, text in zip(*(column.to_pylist() for column in batch.columns)):
+                members.setdefault(text, []).append({"id": key, "part": part})
+            smallest = [min((m["id"] for m in own if m["id"] is not None), default=None) for own in members.values()]
             yield pa.RecordBatch.from_arrays([
-                pa.array([known[t][0] for t in texts], pa.int32()), pa.array([known[t][1] for t in texts], pa.int32()),
-                pa.array(texts, pa.binary()), *(pa.array([group[i] for group in groups], batch.column(i + 1).type) for i in (1, 2, 3)),
-                pa.array([own[0] for own in groups.values()], batch.column(0).type),
-                *(pa.array([own[i] for own in groups.values()], pa.int64()) for i in (1, 2))], judged)
-
-    def find_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, counts, part_type = TextTrie(), Counter(), pa.string()
-
-        def read_out(terminals):
-            for terminal in terminals:
-                for group, n in terminal.counts():
-                    counts[group] += n
-
-        def table():
-            columns = list(zip(*counts)) or [()] * 4
-            kinds = [part_type, pa.bool_(), pa.bool_(), pa.int32()]
-            return pa.RecordBatch.from_arrays(
-                [*map(pa.array, columns, kinds), pa.array(counts.values(), pa.int64())], ["part", "good", "toxic", "fails", "n"])
-
+                pa.array(range(number, number + len(members)), pa.int64()),
+                pa.array([range_of(text, cuts) for text in members], pa.int32()), pa.array(members, pa.binary()),
+                pa.array(map(failed_filters, members), pa.int32()), pa.array(smallest, batch.column(0).type),
+                pa.array(members.values(), pa.list_(pa.struct([("id", batch.column(0).type), ("part", pa.string())])))],
+                ["group", "range", "text", "fails", "smallest", "members"])
+            number += len(members)
+
+    def find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = TextTrie()
         for batch in batches:
-            part_type = batch.column(2).type
-            for fails, text, *group, smallest, at_smallest, count in zip(*(column.to_pylist() for column in batch.columns)):
-                if smallest is None:  # without an id there is no earlier document
-                    counts[(*group, fails)] += count
-                    continue
-                terminal, left = trie.insert(text, fails)
-                terminal.add(tuple(group), smallest, at_smallest, count)
-                read_out(left)
-            if len(counts) > COUNTS_AT_ONCE:
-                yield table()
-                counts.clear()
-        read_out(trie.leave(-1))
-        yield table()
-
-    judged = ["range", "fails", "text", "part", "good", "toxic", "smallest", "at_smallest", "n"]
-    kinds = {c: docs.schema[c].dataType.simpleString() for c in docs.columns}
-    group = f"part {kinds['part']}, good boolean, toxic boolean"
-    rows = docs.select("id", "text", "part", "good", "toxic").mapInArrow(
-        judge, f"range int, fails int, text binary, {group}, smallest {kinds['id']}, at_smallest long, n long")
-    found = rows.repartitionById(ranges, "range").drop("range").sortWithinPartitions("text").mapInArrow(
-        find_copies, f"{group}, fails int, n long")
-    return found.where("n > 0").groupBy("part", "good", "toxic", "fails").agg(F.sum("n").alias("n"))
+            texts, keys = (batch.column(i).to_pylist() for i in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(2), pa.array(map(trie.insert, texts, keys), batch.column(1).type)], ["group", "first"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    groups = materialize(docs.select("id", "part", "text").mapInArrow(
+        judge, f"group long, range int, text binary, fails int, smallest {kind}, members array<struct<id:{kind},part:string>>"),
+        "audit-texts")
+    texts = groups.where("smallest IS NOT NULL").select("range", "text", "smallest", "group")
+    first = texts.repartitionById(ranges, "range").drop("range").sortWithinPartitions("text", "smallest").mapInArrow(
+        find_first, f"group long, first {kind}")
+    members = groups.select("group", "fails", "members").join(first, "group", "left").select(
+        "fails", "first", F.explode("members").alias("of"))
+    copy = F.when(F.col("of.id") > F.col("first"), F.lit(COPY)).otherwise(0)
+    return members.select("of.id", "of.part", F.col("fails").bitwiseOR(copy).alias("fails"))
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -232,12 +179,11 @@ def audit_filters(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """
     marks = labels.groupBy(F.col(key).alias("labelled")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
-                       F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"))
-    rows = rows.join(marks, F.col("id") == F.col("labelled"), "left").select(
-        "id", "text", "part", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")])
-    number = lambda mark: F.sum(F.when(F.col(mark), F.col("n")).otherwise(0)).alias(mark)
-    fails = count_failures(rows).groupBy("part", "fails").agg(F.sum("n").alias("n"), number("good"), number("toxic"))
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
+                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    judged = judge_documents(rows).join(marks, F.col("id") == F.col("labelled"), "left")
+    fails = judged.groupBy("part", "fails").agg(
+        F.count("*").alias("n"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
     fails = fails.groupBy("part").agg(F.collect_list(F.struct("fails", "n", "good", "toxic")).alias("all"))  # 32 at most
 
     orders = F.array(*[F.lit("".join(order)) for order in permutations(FILTERS)])

@@ -61,8 +61,7 @@ def made_up(seed=2):
     return docs, labels
 
 
-def test_audit_matches_applying_every_order(spark, monkeypatch):
-    monkeypatch.setattr(filter_audit, "COUNTS_AT_ONCE", 10)
+def test_audit_matches_applying_every_order(spark):
     docs, labels = made_up()
     table = spark.createDataFrame([(*d, True, 1) for d in docs], "doc_id long, text string, source string, good boolean, range int")
     marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
