@@ -1,12 +1,15 @@
 """Command line: run one job on a data folder and save its outputs.
 
     python -m adsight JOB --data DATA_DIR --out OUT_DIR [--table NAME] [--day YYYY-MM-DD]
+                      [--follow] [--records-per-second N] [--batch-seconds S]
     python -m adsight --list
 
 Jobs whose result is a report are written where the job says (text lines, a SQL table,
 JSON folders, a snapshot store, the daily profile store); the rest are written as Parquet
 to ``OUT_DIR/JOB``. Jobs that consume the topic keep their offsets and tables in
-``OUT_DIR/JOB_state``, so running one again reads only new records.
+``OUT_DIR/JOB_state``, so running one again reads only new records. With ``--follow`` they go
+on reading until they are stopped. The last two options limit how many records a second of
+each partition they deliver, and how often; 0 records a second lifts the limit.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from adsight.operators.funnel import MEASURES
 from adsight.plans import audience, ingest, nightly, places, reports, topics, users
+from adsight.streaming.messages import Pace
 
 JOBS = {
     name: getattr(module, name)
@@ -43,7 +47,7 @@ TABLE_REPORTS = {"region_win_funnel_report", "terminal_funnel_report"}
 
 
 def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, table: str | None,
-        day: str) -> None:
+        day: str, pace: Pace | None = Pace(), follow: bool = False) -> None:
     target = os.path.join(out_dir, job)
     if job in TEXT_REPORTS:
         from adsight.sources.sinks import write_report_text
@@ -70,7 +74,7 @@ def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, table: str |
         nightly.nightly_profile_run(spark, data_dir, day, out_dir)
     elif job in topics.STREAM_JOBS:
         state = os.path.join(out_dir, f"{job}_state")
-        JOBS[job](spark, data_dir, state=state).write.mode("overwrite").parquet(target)
+        JOBS[job](spark, data_dir, state=state, pace=pace, follow=follow).write.mode("overwrite").parquet(target)
     elif job == "unified_user_profiles":
         users.save_unified_profiles(JOBS[job](spark, data_dir), target)
     else:
@@ -84,6 +88,9 @@ def main() -> None:
     parser.add_argument("--out")
     parser.add_argument("--table")
     parser.add_argument("--day", default=audience.DEFAULT_PROFILE_DAY)
+    parser.add_argument("--follow", action="store_true")
+    parser.add_argument("--records-per-second", type=int, default=Pace().records_per_second)
+    parser.add_argument("--batch-seconds", type=float, default=Pace().batch_seconds)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     if args.list or not args.job:
@@ -102,7 +109,8 @@ def main() -> None:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .getOrCreate()
     )
-    run(spark, args.job, args.data, args.out, args.table, args.day)
+    pace = Pace(args.records_per_second, args.batch_seconds) if args.records_per_second else None
+    run(spark, args.job, args.data, args.out, args.table, args.day, pace, args.follow)
 
 
 if __name__ == "__main__":
