@@ -31,7 +31,7 @@ JOBS = {
     and getattr(getattr(module, name), "__module__", "") == module.__name__
     and not name.startswith(("save_", "read_"))
     and name not in ("profiles_from_store", "publish_dictionary", "refreshed_area_cache",
-                     "tag_profile")
+                     "area_cache", "tag_profile")
 }
 
 TEXT_REPORTS = {
@@ -43,6 +43,8 @@ TEXT_REPORTS = {
     "app_funnel_report": ["app"],
     "media_funnel_report": ["app"],
 }
+# They read the cache that area_cache_refresh keeps in the output folder, if it is there.
+AREA_JOBS = {"area_lookup", "uncached_geo_cells", "business_area_counts", "business_area_tags"}
 TABLE_REPORTS = {"region_win_funnel_report", "terminal_funnel_report"}
 
 
@@ -70,6 +72,8 @@ def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, table: str |
     elif job == "area_cache_refresh":
         store = os.path.join(out_dir, "area_cache")
         places.save_area_cache(places.refreshed_area_cache(spark, data_dir, store), store)
+    elif job in AREA_JOBS:
+        JOBS[job](spark, data_dir, os.path.join(out_dir, "area_cache")).write.mode("overwrite").parquet(target)
     elif job == "nightly_profile_run":
         nightly.nightly_profile_run(spark, data_dir, day, out_dir)
     elif job in topics.STREAM_JOBS:

@@ -57,18 +57,25 @@ def java_double(col: Column | str) -> Column:
     return F.coalesce(F.when(c.rlike(_DOUBLE_TEXT), core.try_cast("double")), F.lit(0.0))
 
 
+def amount_sums(col: Column | str) -> tuple[Column, Column]:
+    """Aggregates ``(exact, odd)`` of an amount: the decimal sum of the ordinary values, and
+    apart from it the double sum of NaN, infinities and values of 10**22 or more, which a
+    decimal can't hold. Both are NULL without such values."""
+    c = _c(col)
+    exact = c.try_cast("decimal(28,6)")
+    return F.sum(exact), F.sum(F.when(exact.isNull(), c))
+
+
+def amount_total(exact: Column, odd: Column) -> Column:
+    """The total of both sums, from thousandths to units; 0.0 if there is nothing."""
+    zero = F.lit(0.0)
+    return (F.coalesce(exact.cast("double"), zero) + F.coalesce(odd, zero)) / 1000.0
+
+
 def money_total(col: Column | str) -> Column:
     """Aggregate: sum of an amount in thousandths, returned in units as a double.
 
-    Amounts are summed as decimals so the total does not depend on row order, and divided
-    once at the end. Values a decimal cannot hold (NaN, infinities, huge numbers) switch the
-    group to a plain double sum so they are never dropped. An empty sum is 0.0.
+    Ordinary amounts are summed as decimals, so their total does not depend on the order of
+    rows, and one odd amount in a group leaves them as exact as they are without it.
     """
-    c = _c(col)
-    dec = c.try_cast("decimal(28,6)")
-    exact = F.sum(dec).cast("double") / 1000.0
-    plain = F.sum(c / 1000.0)
-    lossy = F.max(c.isNotNull() & dec.isNull())
-    return F.when(F.coalesce(lossy, F.lit(False)), plain).otherwise(
-        F.coalesce(exact, F.lit(0.0))
-    )
+    return amount_total(*amount_sums(col))

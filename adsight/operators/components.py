@@ -13,15 +13,16 @@ in the shuffle. The minima are dealt out anew before they are joined back to the
 adaptive execution only splits a hot vertex when both sides of a join come straight from a
 shuffle made for it. The edge table is written to the session's checkpoint
 folder every round, so lineage stays short and a lost executor only redoes the current
-round.
+round. While it is written its edges are counted and summed up in a checksum: a round that
+leaves both as they were has changed nothing, and there is no job to look for the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from adsight.session import materialize
+from adsight.session import RoundTable, materialize
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -65,21 +66,6 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every component is a star around its smallest vertex: each vertex has at
-    most one smaller neighbour, and a vertex with one has no larger neighbours.
-
-    One aggregate over both ends of every edge, stopped at the first offending vertex.
-    """
-    ends = e.select(F.col("big").alias("v"), F.lit(1).alias("as_big"), F.lit(0).alias("as_small"))
-    ends = ends.unionByName(
-        e.select(F.col("small").alias("v"), F.lit(0).alias("as_big"), F.lit(1).alias("as_small"))
-    )
-    per_vertex = ends.groupBy("v").agg(F.sum("as_big").alias("b"), F.max("as_small").alias("s"))
-    bad = per_vertex.where((F.col("b") > 1) | ((F.col("b") >= 1) & (F.col("s") >= 1)))
-    return bad.limit(1).count() == 0
-
-
 def star_edges(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
     """Run large-star / small-star until every component is a star; returns the star edges
     ``(big, small)`` where ``small`` is the smallest vertex of ``big``'s component.
@@ -87,10 +73,14 @@ def star_edges(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
     ``edges`` should be cheap to read (a written table): the first round reads it.
     """
     e = _undirected(edges)
+    latest, before = RoundTable(edges.sparkSession, "components-edges"), None
     for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)), "components-edges")
-        if _is_star_forest(e):
+        written = Observation()
+        e = latest.replace(_small_star(_large_star(e)).observe(
+            written, F.count(F.lit(1)).alias("edges"), F.bit_xor(F.xxhash64("big", "small")).alias("checksum")))
+        if written.get == before or not written.get["edges"]:
             return e
+        before = written.get
     raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
 
 

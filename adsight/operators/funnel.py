@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.numbers import money_total
+from adsight.functions.numbers import amount_sums, amount_total, money_total
 
 RULES = ("bid", "win", "win_exact")
 COUNTS = ["raw_requests", "valid_requests", "ad_requests", "impressions", "clicks", "bids", "wins"]
@@ -109,19 +109,14 @@ def with_rates(report: DataFrame) -> DataFrame:
 def partial_aggregates(rule: str) -> list[Column]:
     """Mergeable per-group partial state of the nine measures (for incremental reports).
 
-    Counts are plain sums. Each amount keeps an exact decimal sum, a double sum and a flag
-    for values a decimal cannot hold, so merged partials equal a one-pass aggregate.
+    Counts are plain sums. Each amount keeps its decimal sum and, apart, the double sum of
+    values that a decimal cannot hold, so merged partials equal a one-pass aggregate.
     """
     cond = condition_sql(rule)
     out = [F.expr(f"CAST(count_if({cond[m]}) AS BIGINT)").alias(m) for m in COUNTS]
     for name, col in (("spend", "winprice"), ("cost", "adpayment")):
-        v = F.expr(f"CASE WHEN {cond['_paid']} THEN {col} ELSE 0.0D END")
-        dec = v.try_cast("decimal(28,6)")
-        out += [
-            F.sum(dec).cast("decimal(38,6)").alias(f"{name}_exact"),
-            F.sum(v / 1000.0).alias(f"{name}_plain"),
-            F.max(v.isNotNull() & dec.isNull()).alias(f"{name}_lossy"),
-        ]
+        exact, odd = amount_sums(F.expr(f"CASE WHEN {cond['_paid']} THEN {col} ELSE 0.0D END"))
+        out += [exact.cast("decimal(38,6)").alias(f"{name}_exact"), odd.alias(f"{name}_odd")]
     return out
 
 
@@ -129,9 +124,7 @@ def merge_partials() -> list[Column]:
     """Aggregates that combine ``partial_aggregates`` rows into the nine measures."""
     out = [F.sum(m).cast("long").alias(m) for m in COUNTS]
     for name in AMOUNTS:
-        lossy = F.coalesce(F.max(f"{name}_lossy"), F.lit(False))
-        exact = F.coalesce(F.sum(f"{name}_exact").cast("double") / 1000.0, F.lit(0.0))
-        out.append(F.when(lossy, F.sum(f"{name}_plain")).otherwise(exact).alias(name))
+        out.append(amount_total(F.sum(f"{name}_exact"), F.sum(f"{name}_odd")).alias(name))
     return out
 
 
@@ -152,9 +145,6 @@ def combine_partials() -> list[Column]:
     compacting many partials into one without losing exactness)."""
     out = [F.sum(m).cast("long").alias(m) for m in COUNTS]
     for name in AMOUNTS:
-        out += [
-            F.sum(f"{name}_exact").cast("decimal(38,6)").alias(f"{name}_exact"),
-            F.sum(f"{name}_plain").alias(f"{name}_plain"),
-            F.max(f"{name}_lossy").alias(f"{name}_lossy"),
-        ]
+        out += [F.sum(f"{name}_exact").cast("decimal(38,6)").alias(f"{name}_exact"),
+                F.sum(f"{name}_odd").alias(f"{name}_odd")]
     return out

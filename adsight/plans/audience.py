@@ -14,6 +14,7 @@ from adsight.operators.ids import all_ids, identified_rows, primary_id
 from adsight.operators.lookalike import similar_users
 from adsight.operators.tags import PROFILE_TAGGERS, sum_tags, tag_rows
 from adsight.plans.ingest import app_dictionary, publish_dictionary, stop_word_set
+from adsight.plans.places import area_cache
 from adsight.plans.sqltext import (
     ALL_IDS,
     HAS_ID,
@@ -51,12 +52,13 @@ def all_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- single taggers
 
-def tag_profile(spark: SparkSession, data_dir: str, taggers: Sequence[str]) -> DataFrame:
+def tag_profile(spark: SparkSession, data_dir: str, taggers: Sequence[str],
+                cache_store: str | None = None) -> DataFrame:
     """``(user_id, tag, weight)`` from the given taggers only; side tables are read only
-    when a tagger needs them."""
+    when a tagger needs them, business areas from ``cache_store`` if given."""
     dictionary = app_dictionary(spark, data_dir) if "app" in taggers else None
     stop = stop_word_set(spark, data_dir) if "keyword" in taggers else None
-    cache = read_table(spark, data_dir, "area_cache") if "business_area" in taggers else None
+    cache = area_cache(spark, data_dir, cache_store) if "business_area" in taggers else None
     rows = identified_rows(load_log(spark, data_dir)).withColumn("user_id", primary_id())
     tagged = tag_rows(rows, ["user_id"], taggers, dictionary, stop, cache)
     return sum_tags(tagged, ["user_id"])
@@ -107,9 +109,9 @@ def region_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_profile(spark, data_dir, ["region"])
 
 
-def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_area_tags(spark: SparkSession, data_dir: str, cache_store: str | None = None) -> DataFrame:
     """Users tagged with the cached business areas around their requests."""
-    return tag_profile(spark, data_dir, ["business_area"])
+    return tag_profile(spark, data_dir, ["business_area"], cache_store)
 
 
 # ---------------------------------------------------------------- profiles

@@ -55,26 +55,30 @@ def business_areas_from_responses(spark: SparkSession, data_dir: str) -> DataFra
     return _answers(spark, data_dir).select("geohash", "fetched_at", "areas")
 
 
-def area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_cache(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The last version of the area cache under ``store``; the table ``area_cache`` if there is
+    none yet, or no store is given."""
+    cache = sinks.latest_version(spark, store) if store else None
+    return read_table(spark, data_dir, "area_cache") if cache is None else cache
+
+
+def area_lookup(spark: SparkSession, data_dir: str, cache_store: str | None = None) -> DataFrame:
     """Every in-bounds row with its cell and the cell's cached areas (NULL if uncached)."""
     located = geo.located_rows(load_log(spark, data_dir).select("sessionid", "long", "lat"))
-    joined = geo.with_cached_areas(located, read_table(spark, data_dir, "area_cache"))
+    joined = geo.with_cached_areas(located, area_cache(spark, data_dir, cache_store))
     return joined.select("sessionid", "geohash", "areas")
 
 
-def uncached_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncached_geo_cells(spark: SparkSession, data_dir: str, cache_store: str | None = None) -> DataFrame:
     """Cells still to be geocoded, each with the point to ask for."""
-    return geo.uncached_cells(load_log(spark, data_dir), read_table(spark, data_dir, "area_cache"))
+    return geo.uncached_cells(load_log(spark, data_dir), area_cache(spark, data_dir, cache_store))
 
 
 def refreshed_area_cache(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The area cache with the newest valid answers merged in: the last version under
     ``store`` if there is one, else the table ``area_cache``."""
-    cache = sinks.latest_version(spark, store) if store else None
-    if cache is None:
-        cache = read_table(spark, data_dir, "area_cache")
     answers = _answers(spark, data_dir).withColumnRenamed("response", "tiebreak")
-    return geo.refresh_area_cache(cache, answers)
+    return geo.refresh_area_cache(area_cache(spark, data_dir, store), answers)
 
 
 def save_area_cache(cache: DataFrame, store: str) -> int:
@@ -106,7 +110,7 @@ def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoder.poi_type_counts(valid)
 
 
-def business_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_area_counts(spark: SparkSession, data_dir: str, cache_store: str | None = None) -> DataFrame:
     """In-bounds rows and distinct primary users per business area.
 
     Rows are first counted per (cell, user) - a far smaller table than the log - and only
@@ -115,7 +119,7 @@ def business_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     log = load_log(spark, data_dir).select("long", "lat", *ID_COLUMNS)
     located = geo.located_rows(log).withColumn("user_id", F.when(has_identifier(), primary_id()))
     per_cell_user = located.groupBy("geohash", "user_id").agg(F.count(F.lit(1)).alias("rows"))
-    cache = read_table(spark, data_dir, "area_cache")
+    cache = area_cache(spark, data_dir, cache_store)
     with_areas = geo.with_cached_areas(per_cell_user, cache)
     spread = with_areas.select(
         F.explode(F.array_distinct(geo.area_names("areas"))).alias("area"), "user_id", "rows"

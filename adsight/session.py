@@ -53,6 +53,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def entries_of(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder of any storage that Spark can reach, without hidden ones and those that
+    writers keep for themselves; none if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 class RoundTable:
     """The written table of an iteration, of which only the latest round is kept.
 

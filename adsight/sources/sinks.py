@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from adsight.session import entries_of
 
 
 def report_text_lines(report: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -75,14 +76,9 @@ def write_day(df: DataFrame, path: str, day_col: str = "day") -> None:
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """All snapshots under ``root`` (column ``version``), or None when there is no such
-    folder. A store that exists but can't be read is an error."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    """All snapshots under ``root`` (column ``version``), or None if there are none yet. A
+    store that holds something else is an error."""
+    return spark.read.parquet(root) if entries_of(spark, root) else None
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
@@ -94,19 +90,23 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
 
+def _claimed(spark: SparkSession, root: str, number: int) -> bool:
+    """Whether this call is the first to ask for a version number: it creates a marker beside
+    the store, which the storage lets only one writer create."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{root}-claims/version={number}")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
+
+
 def write_version(df: DataFrame, root: str) -> int:
     """Add ``df`` as a new snapshot under ``root``; earlier snapshots stay readable.
 
-    Returns the new version number (1 for the first snapshot).
+    Returns the new version number (1 for the first snapshot). Writers at the same time get
+    a number each, so no version mixes two snapshots; the number of a writer that failed
+    stays unused.
     """
     spark = df.sparkSession
-    versions = read_versions(spark, root)
-    last = 0
-    if versions is not None:
-        row = versions.agg(F.max("version")).first()
-        last = int(row[0] or 0)
-    number = last + 1
+    number = 1 + max((int(name.split("=")[1]) for name in entries_of(spark, root)), default=0)
+    while not _claimed(spark, root, number):
+        number += 1
     df.withColumn("version", F.lit(number)).write.mode("append").partitionBy("version").parquet(root)
     return number
-
-

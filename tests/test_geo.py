@@ -7,7 +7,7 @@ from adsight.functions.geohash import GEOHASH_ALPHABET, geohash
 from adsight.operators import geo
 from adsight.sources import geocoder
 
-from tests.builders import log_rows
+from tests.builders import log_rows, side_tables, write_tables
 
 
 def bisect_geohash(lat: float, lon: float, precision: int) -> str:
@@ -126,3 +126,34 @@ def test_json_values_are_judged_by_type(spark):
     assert valid.select(geocoder.business_areas("_regeocode")).first()[0] == ["Pier"]
     assert {r.businessarea: r.n for r in geocoder.poi_area_counts(valid).collect()} == {'["Pier"]': 1, "Pier": 1}
     assert {r.type: r.n for r in geocoder.poi_type_counts(valid).collect()} == {"inn": 1}
+
+
+def test_areas_of_places_and_users(spark, tmp_path):
+    """A filled cache: a cell with areas, one known to have none, one never looked up."""
+    from adsight.plans import audience, places
+    from adsight.sources import sinks
+
+    here, near, outside = {"long": "116.31", "lat": "39.99"}, {"long": "90", "lat": "45"}, {"long": "10", "lat": "57"}
+    log = log_rows(spark, [
+        {**here, "imei": "1"}, {**here, "imei": "1"}, {**here, "imei": "2"}, {**here}, {**near, "imei": "1"},
+        {**near, "imei": "3"}, {**outside, "imei": "1"}, {"long": "73", "lat": "3", "imei": "4"}])
+    cache = [("wx4eqxyq", ["Dock", " ", "Mall", None, "Dock"]), ("y0000000", [])]
+    data = write_tables(str(tmp_path / "data"), {"ad_log": log, **side_tables(spark, cache=cache)})
+
+    found = {r.sessionid: (r.geohash, r.areas) for r in places.area_lookup(spark, data).collect()}
+    dock = ("wx4eqxyq", ["Dock", " ", "Mall", None, "Dock"])
+    assert found == {"s0": dock, "s1": dock, "s2": dock, "s3": dock, "s4": ("y0000000", []), "s5": ("y0000000", []),
+                     "s7": ("t8ecj4hu", None)}
+    tags = {(r.user_id, r.tag): r.weight for r in audience.business_area_tags(spark, data).collect()}
+    assert tags == {("IM1", "Dock"): 4, ("IM1", "Mall"): 2, ("IM2", "Dock"): 2, ("IM2", "Mall"): 1}
+    counts = {r.area: (r.rows, r.users) for r in places.business_area_counts(spark, data).collect()}
+    assert counts == {"Dock": (4, 2), "Mall": (4, 2)}
+
+    store = str(tmp_path / "cache")
+    assert places.area_lookup(spark, data, store).where("size(areas) > 0").count() == 4  # nothing stored yet
+    refreshed = spark.createDataFrame([("y0000000", ["Hill"]), ("t8ecj4hu", ["Reef"])], cache_schema := "geohash string, areas array<string>")
+    sinks.write_version(spark.createDataFrame([("y0000000", ["Old"])], cache_schema), store)
+    places.save_area_cache(refreshed, store)
+    tags = {(r.user_id, r.tag): r.weight for r in audience.business_area_tags(spark, data, store).collect()}
+    assert tags == {("IM1", "Hill"): 1, ("IM3", "Hill"): 1, ("IM4", "Reef"): 1}
+    assert [r.geohash for r in places.uncached_geo_cells(spark, data, store).collect()] == ["wx4eqxyq"]

@@ -68,3 +68,28 @@ def test_packing_orders_by_code_point(spark):
     ids = spark.createDataFrame([(["IM : 1", "MA : 2"], "Z", 1)], "user_ids array<string>, tag string, weight long")
     row = daily_id_set_rows(ids, "2026-11-08").first()
     assert (row.user_id, row.tags, row.day) == ("IM : 1,MA : 2", "Z,1", "2026-11-08")
+
+
+def test_writers_at_the_same_time_get_a_version_each(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "names")
+    write = lambda name: sinks.write_version(spark.createDataFrame([(name, i) for i in range(50)], "name string, n int"), store)
+    claim, numbers = sinks._claimed, []
+
+    def overtaken(spark, root, number):
+        """Another writer begins and ends between this one's look at the store and its claim."""
+        monkeypatch.setattr(sinks, "_claimed", claim)
+        numbers.append(write("second"))
+        return claim(spark, root, number)
+
+    monkeypatch.setattr(sinks, "_claimed", overtaken)
+    numbers.append(write("first"))
+    assert numbers == [1, 2]
+    counts = spark.read.parquet(store).groupBy("version", "name").count().collect()
+    assert sorted(map(tuple, counts)) == [(1, "second", 50), (2, "first", 50)]
+
+
+def test_store_without_a_finished_version_is_empty(spark, tmp_path):
+    store = tmp_path / "names"
+    assert sinks.latest_version(spark, str(store)) is None
+    (store / "_temporary").mkdir(parents=True)
+    assert sinks.latest_version(spark, str(store)) is None
