@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     weights = mixing.cycled_weights(docs, (3, 1, 2))
     mix = mixing.schedule_mix(docs, weights, size=F.col("size"), share=1.5, max_passes=2)
-    return mix.groupBy(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target").agg(
-        F.sum("words_taken").alias("taken"))
+    return mix.groupBy("row", F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target").agg(
+        F.sum("words_taken").alias("taken")).drop("row")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 Every source gets a target number of words. Its documents stand in a shuffled order, pass
 after pass, and each finishes at the virtual time at which its source, served in
 proportion to its target, has delivered it: words delivered so far divided by the target.
-Ordering all documents by that time interleaves the sources at their target rates, and at
-virtual time 1 all targets, hence the whole budget, are used up. There the mix ends; the
-document that straddles the end is cut after the last word that still fits.
-
-A source's running total comes from totals over 4096 ranges of the shuffle key plus a
-running total inside each range, so one source holding most rows still spreads over
-thousands of tasks.
+Ordering all documents by that time interleaves the sources at their target rates. The mix
+is what stands in this order before the words of all targets are used up. A document that is
+being delivered at virtual time 1, when its source has had its target, stands there in two
+pieces, so the end cuts every source at its target.
+
+No running total passes through one task. A source's comes from totals over 4096 ranges of
+the shuffle key plus a running total inside each range, and that of the whole queue from
+totals over as many slots of virtual time plus one inside each slot. So one source holding
+most rows still spreads over thousands of tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from adsight.llm.text import word_count
 
 RANGE_BITS = 12
+SLOTS = 4096
 
 
 def _label(source: str) -> Column:
@@ -58,12 +61,13 @@ def source_targets(sources: DataFrame, share: float, max_passes: int) -> DataFra
 def schedule_mix(docs: DataFrame, weights: DataFrame, size: Column | None = None,
                  share: float = 1.5, max_passes: int = 2, key: str = "doc_id",
                  source: str = "source", text: str = "text") -> DataFrame:
-    """Every document once per pass, in the order of the mix.
+    """Every document once per pass, or in two pieces, in the order of the queue.
 
-    Columns: ``doc`` (the input row as a struct, so its column names never clash),
-    ``pass`` (from 0), ``size`` (words, or the given long column), ``source_size``,
-    ``target``, ``finish_time`` and ``words_taken``, which is 0 for what lies beyond the
-    budget. Sources missing from ``weights``, or with a weight of 0 or NULL, take no part.
+    Columns: ``doc`` (the input row as a struct, so its column names never clash), ``row``
+    (the same for all passes of one input row), ``pass`` (from 0), ``size`` (words, or the
+    given long column), ``source_size``, ``target``, ``finish_time``, ``skipped`` (words of
+    the document in its earlier piece) and ``words_taken``, which is 0 for what lies beyond
+    the budget. Sources missing from ``weights``, or with a weight of 0 or NULL, take no part.
     NULL is a source like any other; NULL and empty texts have size 0 and are never taken.
     Rows with the same key are documents of their own. An empty table gives no rows. The
     order depends on the keys alone, so a rerun gives the same mix.
@@ -79,21 +83,36 @@ def schedule_mix(docs: DataFrame, weights: DataFrame, size: Column | None = None
         F.sum("words").over(Window.partitionBy("label")).alias("source_size"))
     sources = ranges.groupBy("label").agg(F.first("source_size").alias("source_size"))
     sources = sources.join(weights.select(_label(source).alias("label"), "weight"), "label")
-    targets = source_targets(sources, share, max_passes).drop("source_size")
-    inside = (Window.partitionBy("label", "range").orderBy("draw", "key", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = rows.join(ranges.join(targets, "label"), ["label", "range"]).withColumn(
-        "before", F.col("before_range") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    targets = source_targets(sources, share, max_passes).drop("source_size").withColumn(
+        "words", F.round("target").cast("long")).withColumn("budget", F.sum("words").over(Window.partitionBy()))
+    inside = Window.partitionBy("label", "range").orderBy("draw", "key", "size")
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.join(ranges.join(targets, "label"), ["label", "range"]).withColumns({
+        "before": F.col("before_range") + F.coalesce(F.sum("size").over(earlier), F.lit(0)),
+        "row": F.struct("label", "range", F.row_number().over(inside).alias("number"))})
+
     start = F.col("pass") * F.col("source_size") + F.col("before")
-    taken = F.least(F.col("size"), F.greatest(F.lit(0), F.round("target").cast("long") - start))
-    return (
-        placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
-        .select("doc", "pass", "size", "source_size", "target",
-                F.try_divide(start + F.col("size"), F.col("target")).alias("finish_time"),
-                taken.cast("long").alias("words_taken"), "draw")
-        .repartitionByRange("finish_time", "draw").sortWithinPartitions("finish_time", "draw")
-        .drop("draw")
-    )
+    in_time = F.least(F.col("size"), F.greatest(F.lit(0), F.col("words") - start))
+    piece = lambda skipped, end: F.struct(
+        skipped.cast("long").alias("skipped"), (end - skipped).cast("long").alias("length"),
+        F.try_divide(start + end, F.col("words")).alias("finish_time"))
+    pieces = F.when((in_time > 0) & (in_time < F.col("size")),
+                    F.array(piece(F.lit(0), in_time), piece(in_time, F.col("size")))).otherwise(
+                    F.array(piece(F.lit(0), F.col("size"))))
+    # What finishes late never meets the budget, so it may stand in any of the later slots.
+    slot = F.when(F.col("finish_time") <= 1, F.floor(F.col("finish_time") * SLOTS)).otherwise(SLOTS + 1 + F.col("range"))
+    queue = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
+             .withColumn("piece", F.explode(pieces)).select("*", "piece.*").withColumn("slot", slot))
+    slots = queue.groupBy("slot").agg(F.sum("length").alias("slot_words")).select(
+        "slot", (F.sum("slot_words").over(Window.orderBy("slot")) - F.col("slot_words")).alias("before_slot"))
+    turn = ["finish_time", "draw", "row", "pass", "skipped"]
+    queued = Window.partitionBy("slot").orderBy(*turn).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before_slot") + F.coalesce(F.sum("length").over(queued), F.lit(0))
+    taken = F.least(F.col("length"), F.greatest(F.lit(0), F.col("budget") - before))
+    return (queue.join(F.broadcast(slots), "slot")  # at most two slots for each range
+            .repartitionByRange("slot").withColumn("words_taken", taken.cast("long"))
+            .sortWithinPartitions("slot", *turn)
+            .select("doc", "row", "pass", "size", "source_size", "target", "finish_time", "skipped", "words_taken"))
 
 
 def first_words(text: Column, count: Column) -> Column:
