@@ -2,12 +2,14 @@
 
 Beside assignments to names such as ``password``, cloud access keys and long hexadecimal
 strings, a long string with digits after a sensitive word is a secret if it can't be guessed.
-That is measured by compression: a zstandard dictionary trained on the corpus knows its
-words and identifiers, and the string's novelty is how many bytes it adds to the compressed
-text around it. Words, paths and usual names add few bytes for their length; keys add
+That is measured by compression: a zstandard dictionary made of the corpus's most frequent
+words and identifiers knows them, and the string's novelty is how many bytes it adds to the
+compressed text around it. Words, paths and usual names add few bytes for their length; keys add
 nearly one byte per character. Other long strings around it are left out, or a key that
 stands there twice would make itself look known. A long string is measured in pieces: in a
-whole one, zstandard would also save what its alphabet leaves unused of each byte.
+whole one, zstandard would also save what its alphabet leaves unused of each byte. A string
+that goes on beyond a secret of a known form, such as a key with many digits in a row, is
+sensitive for that reason alone, and measured and reported as a whole beside it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsight.llm.compression import PrimedCompressor, pieces, sample_pieces, train_dictionary
+from adsight.llm.compression import PIECE_BYTES, PrimedCompressor, pieces, train_dictionary
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -31,8 +33,9 @@ CANDIDATE = re.compile(LONG_STRING)
 SENSITIVE = re.compile(r"(?i)passw|pwd|secret|token|credential|auth|bearer|private|login|\bkey|[_-]key", re.ASCII)
 CONTEXT_CHARACTERS = 48
 MIN_NOVELTY = 0.8
-SAMPLE_TEXTS = 4000
 DICTIONARY_BYTES = 32 * 1024
+DICTIONARY_WORDS = 50_000
+LONGEST_WORD = 64
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -49,14 +52,15 @@ def known_spans(text: str) -> list[Span]:
 
 def novel_spans(text: str, known: list[Span], compressor: PrimedCompressor,
                 min_novelty: float = MIN_NOVELTY) -> list[Span]:
-    """Further strings after a sensitive word that add at least ``min_novelty`` compressed
-    bytes per character to the words around them."""
+    """Further strings after a sensitive word, or around one of the ``known`` secrets, that add
+    at least ``min_novelty`` compressed bytes per character to the words around them."""
     spans = []
     words = None  # the text with its long strings blanked
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
         before = text[max(0, start - CONTEXT_CHARACTERS):start]
-        if not SENSITIVE.search(before) or any(s < end and start < e for s, _, e in known):
+        touching = [(s, e) for s, _, e in known if s < end and start < e]
+        if not (touching or SENSITIVE.search(before)) or any(s <= start and end <= e for s, e in touching):
             continue
         if words is None:
             words = CANDIDATE.sub(lambda m: " " * len(m[0]), text)
@@ -68,14 +72,23 @@ def novel_spans(text: str, known: list[Span], compressor: PrimedCompressor,
     return spans
 
 
-def fit_dictionary(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> bytes:
-    """A dictionary of the corpus's usual words and identifiers, from the ``sample_texts``
-    rows with the smallest hashed keys. Long strings with digits are left out of it, so that
-    no key of the corpus counts as usual."""
-    ids = docs.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample_texts)
-    sample = docs.select(key, text).join(F.broadcast(ids), key)  # bounded by the sample size
-    usual = sample.select(F.regexp_replace(text, LONG_STRING, "").alias(text))
-    return train_dictionary(sample_pieces(usual, text), DICTIONARY_BYTES)
+def fit_dictionary(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> bytes:
+    """A dictionary of the corpus's usual words and identifiers: the ``words`` most frequent
+    ones of all documents, of ``LONGEST_WORD`` characters at most. Long strings with digits are
+    left out of it, so that no key of the corpus counts as usual."""
+    usual = F.split(F.regexp_replace(text, LONG_STRING, " "), r"[^\p{L}\p{N}_.-]+")
+    counts = docs.select(F.explode(usual).alias("word")).where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+    top = counts.orderBy(F.desc("count"), "word").limit(words).collect()  # bounded by ``words``
+    # A word stands in the more of the samples the more frequent it is.
+    samples, held, size = [], [], 0
+    for turn in range(max((row["count"].bit_length() for row in top), default=0)):
+        for word in (row["word"] for row in top if row["count"].bit_length() > turn):
+            held.append(word)
+            size += len(word) + 1
+            if size >= PIECE_BYTES:
+                samples.append(" ".join(held).encode())
+                held, size = [], 0
+    return train_dictionary(samples + [" ".join(held).encode()], DICTIONARY_BYTES)
 
 
 def find_secrets(docs: DataFrame, dictionary: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -85,11 +85,11 @@ class TokenShard:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, key: str = "doc_id",
-                      text: str = "text", shard_ids: int = SHARD_IDS) -> DataFrame:
+                      text: str = "text", shard_ids: int = SHARD_IDS, names_are_text: bool = False) -> DataFrame:
     """Encode every document, append ``end_id`` to each, and write token files to ``folder``.
 
     ``folder`` is a path or address that all executors reach; ``tokenizer`` is a tokenizer
-    file's path. Returns the written shards: ``path``, ``documents``, ``ids`` and ``start``,
+    file's path, and ``names_are_text`` is as in ``TextEncoder``. Returns the written shards: ``path``, ``documents``, ``ids`` and ``start``,
     the number of ids in the shards before. NULL and empty texts have just the end id. Keys
     are longs; rows without one are left out, rows that repeat one each become a document.
     Other columns are ignored. An empty table writes no files.
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             return pa.RecordBatch.from_pydict({"path": [path], "documents": [len(keys)], "ids": [ids]})
 
         for batch in batches:
-            for own, ids in zip(batch.column(0).to_pylist(), encode_column(batch.column(1), tokenizer, end_id)):
+            for own, ids in zip(batch.column(0).to_pylist(), encode_column(batch.column(1), tokenizer, end_id, names_are_text)):
                 if held and held + len(ids) > shard_ids:
                     yield flush()
                     keys, documents, held, number = [], [], 0, number + 1

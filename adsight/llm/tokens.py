@@ -4,8 +4,8 @@ Text repeats its words, so each task keeps a bounded memo from a word to its ids
 sends words it has not met to the tokenizer. A full memo drops the words that were met
 only once, which are most of them. A byte-level tokenizer with the usual split
 pattern never lets a token cross the space before a word, which makes the ids of a text
-the ids of its words in a row. Texts with runs of white space, where that does not hold,
-and tokenizers of any other kind are encoded whole.
+the ids of its words in a row. Texts with runs of white space or names of special tokens,
+where that does not hold, and tokenizers of any other kind are encoded whole.
 """
 
 from __future__ import annotations
@@ -30,15 +30,18 @@ def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to ``uint32`` ids. Special tokens are never added, and their names
-    in a text are ordinary text."""
+    """Encodes texts to ``uint32`` ids. Special tokens are never added. Their names in a text
+    are read as these tokens, as the tokenizers library does, or with ``names_are_text`` as
+    ordinary text, so that a text can't forge an end marker."""
 
-    def __init__(self, path: str, memo_words: int = MEMO_WORDS):
+    def __init__(self, path: str, memo_words: int = MEMO_WORDS, names_are_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # a text can't forge an end marker
+        self._tokenizer.encode_special_tokens = names_are_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [token.content for token in added if not (names_are_text and token.special)]
         self._memo_words = memo_words
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self.vocabulary_size = max(vocabulary.values(), default=0) + 1
@@ -106,7 +109,8 @@ class TextEncoder:
         if len(self._memo) > self._memo_words:
             self._forget_rare()
         # NUL marks a text's first word, so texts that hold one are encoded whole.
-        whole = {i: self._whole(text) for i, text in enumerate(texts) if "\x00" in text}
+        odd_parts = ("\x00", *self._names)
+        whole = {i: self._whole(text) for i, text in enumerate(texts) if any(part in text for part in odd_parts)}
         split = [("\x00" + ("" if i in whole else text)).split(" ") for i, text in enumerate(texts)]
         words = list(chain.from_iterable(split))
         text_ends = np.cumsum([len(own) for own in split])
@@ -131,23 +135,23 @@ class TextEncoder:
         return [whole.get(i, part) for i, part in enumerate(parts)]
 
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, names_are_text: bool = False) -> TextEncoder:
     """This process's encoder for a tokenizer file, loaded once."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    if (path, names_are_text) not in _encoders:
+        _encoders[path, names_are_text] = TextEncoder(path, names_are_text=names_are_text)
+    return _encoders[path, names_are_text]
 
 
 def ids_as_bytes(ids: np.ndarray, kind: str = "<u4") -> bytes:
     return ids.astype(kind).tobytes()
 
 
-def encode_column(column: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+def encode_column(column: pa.Array, path: str, end_id: int, names_are_text: bool = False) -> Iterator[np.ndarray]:
     """The ids of each text of a string column, followed by ``end_id``; NULL is empty."""
     end = np.array([end_id], dtype=np.uint32)
     for i in range(0, len(column), 256):
-        for ids in encoder(path).encode([t or "" for t in column.slice(i, 256).to_pylist()]):
+        for ids in encoder(path, names_are_text).encode([t or "" for t in column.slice(i, 256).to_pylist()]):
             yield np.concatenate([ids, end])
