@@ -1,15 +1,20 @@
-"""Passages that repeat across documents, found by windows of ``MIN_WORDS`` words.
-
-A window is shared if it stands in several documents. Most aren't, so windows are first told
-apart by a part of them: of the 16 positions where ``PREFIX_WORDS`` words of a window can
-begin, the one whose next eight words have the smallest hash. The choice depends on the words
-alone, so equal windows choose the same part, and successive windows mostly share one. There
-is a row for each part, with the hashes of the windows that chose it.
-
-Rows are sorted by range, by the hash of the part and then by document. Windows are compared
-within the rows of one part, each with all others. The rows of a part in very many places
-spread over tasks: their windows, and those of the first and last part of each range, are
-counted across tasks instead.
+"""Passages that repeat across documents, by sorting a sparse array of their suffixes.
+
+A suffix is a document from some word on. Of the 16 suffixes that begin in the first words of
+a window of ``MIN_WORDS`` words only one is kept, the one whose next eight words have the
+smallest hash. The choice depends on the words alone, so a passage that stands in two
+documents keeps the same suffixes in both, and successive windows mostly share one.
+
+The suffixes are sorted by their first ``PREFIX_WORDS`` words. Those that agree in them may
+still differ in the up to 15 words by which a window reaches further to the left or right.
+Each kept suffix carries the hashes of the windows around it, which extend it both ways.
+Sorted by them, the suffixes of a shared window are neighbours, and a look at the neighbours
+from the two smallest documents tells which windows are shared.
+
+Most prefixes stand in one document or a few, and the task that has them compares them. A
+prefix in very many places, or at the edge of a task's range, spreads over tasks: its windows
+are sorted across tasks in the same way. Then only windows at the edges of ranges are open,
+and the two smallest documents of these, four rows a range, settle them.
 """
 
 from __future__ import annotations
@@ -63,10 +68,25 @@ def window_parts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return prefixes[places[starts]].view(np.int64), starts, np.diff(np.r_[starts, len(places)]), windows
 
 
+def _partners(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For places sorted by window and document: the smallest other document with the window,
+    or the own one, and whether the place is the first of the two smallest documents."""
+    new_window = np.r_[True, windows[1:] != windows[:-1]][:len(windows)]
+    new_doc = np.r_[True, docs[1:] != docs[:-1]][:len(docs)] & ~new_window
+    run = np.cumsum(new_window) - 1
+    others = np.flatnonzero(new_doc)
+    shared, first = np.unique(run[others], return_index=True)
+    smallest = docs[new_window]
+    second = smallest.copy()
+    second[shared] = docs[others[first]]
+    leads = new_window.copy()
+    leads[others[first]] = True
+    return np.where(docs == smallest[run], second[run], smallest[run]), leads
+
+
 def _spans(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
-    """What rows sorted by prefix and document share. If they are the ``whole`` of their
-    prefixes, a span for each row with shared windows; else every window with its hash, and
-    whether it ``leads``: it is the first here of the two smallest documents that hold it."""
+    """What suffixes sorted by prefix and document share. If they are the ``whole`` of their
+    prefixes, a span for each with shared windows; else every window with its hash."""
     prefix, docs, starts = (rows.column(i).to_numpy() for i in range(3))
     if whole and len(prefix):  # most prefixes stand in one document only
         heads = np.flatnonzero(np.r_[True, prefix[1:] != prefix[:-1]])
@@ -79,37 +99,27 @@ def _spans(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
     at = starts[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = _mixed(prefix.view(np.uint64)[row] + np.frombuffer(b"".join(data), "<u4")).view(np.int64)
     docs = docs[row]
-
-    order = np.lexsort((docs, hashes))
-    new_window = np.r_[True, np.diff(hashes[order]) != 0][:len(order)]
-    new_doc = np.r_[True, np.diff(docs[order]) != 0][:len(order)] & ~new_window
-    run = np.cumsum(new_window) - 1
-    others = np.flatnonzero(new_doc)
-    shared, first = np.unique(run[others], return_index=True)
-    seconds = others[first]  # where the second document of each shared window begins
     if not whole:
-        leads = np.zeros(len(order), dtype=bool)
-        leads[order[new_window]] = leads[order[seconds]] = True
-        return pa.RecordBatch.from_arrays([
-            pa.array(docs), pa.array(at), pa.array(at + MIN_WORDS), pa.nulls(len(at), pa.int64()),
-            pa.array(hashes), pa.array(leads)], ["doc", "start", "end", "partner", "window", "leads"])
-    smallest = docs[order[new_window]]
-    second = smallest.copy()
-    second[shared] = docs[order[seconds]]
+        return _table(docs, at, at + MIN_WORDS, window=hashes)
+    order = np.lexsort((docs, hashes))
     partners = np.empty_like(docs)
-    partners[order] = np.where(docs[order] == smallest[run], second[run], smallest[run])
+    partners[order], _ = _partners(hashes[order], docs[order])
     found = np.flatnonzero(partners != docs)
     heads = np.flatnonzero(np.r_[True, np.diff(row[found]) != 0][:len(found)])
     ends = np.r_[heads[1:], len(found)][:len(heads)] - 1
     partner = np.minimum.reduceat(partners[found], heads) if len(heads) else docs[:0]
-    return pa.RecordBatch.from_arrays([
-        pa.array(docs[found[heads]]), pa.array(at[found[heads]]), pa.array(at[found[ends]] + MIN_WORDS), pa.array(partner),
-        pa.nulls(len(heads), pa.int64()), pa.nulls(len(heads), pa.bool_())],
-        ["doc", "start", "end", "partner", "window", "leads"])
+    return _table(docs[found[heads]], at[found[heads]], at[found[ends]] + MIN_WORDS, partner=partner)
+
+
+def _table(docs, starts, ends, partner=None, window=None, leads=None) -> pa.RecordBatch:
+    columns = [(docs, pa.int64()), (starts, pa.int64()), (ends, pa.int64()), (partner, pa.int64()), (window, pa.int64()),
+               (leads, pa.bool_())]
+    return pa.RecordBatch.from_arrays([pa.nulls(len(docs), kind) if values is None else pa.array(values, kind)
+                                       for values, kind in columns], ["doc", "start", "end", "partner", "window", "leads"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans from a range of sorted rows, and the windows to be counted across tasks."""
+    """Spans from a range of sorted suffixes, and the windows to be compared across tasks."""
     held = spread = None
     for batch in batches:
         if not batch.num_rows:
@@ -130,6 +140,52 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _spans(held, whole=False)  # it may go on in the next range
 
 
+def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans from a range of ``(doc, start, end, window)`` sorted by window and document. The
+    places of its first and last window, which other ranges may have too, stay open."""
+
+    def decided(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
+        docs, starts, ends, windows = (rows.column(i).to_numpy() for i in range(4))
+        partners, leads = _partners(windows, docs)
+        if not whole:
+            return _table(docs, starts, ends, window=windows, leads=leads)
+        shared = partners != docs
+        return _table(docs[shared], starts[shared], ends[shared], partner=partners[shared])
+
+    held = first = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        windows = rows.column(3).to_numpy()
+        first = windows[0] if first is None else first
+        last = int(np.searchsorted(windows, windows[-1]))
+        begin = min(last, int(np.searchsorted(windows, first, "right")))
+        yield decided(rows.slice(0, begin), whole=False)
+        yield decided(rows.slice(begin, last - begin), whole=True)
+        held = rows.slice(last)
+    if held is not None:
+        yield decided(held, whole=False)
+
+
+def _settle(places: DataFrame) -> DataFrame:
+    """Spans of the windows left open at the edges of ranges."""
+    holders: dict[int, set[int]] = {}
+    for window, doc in places.where("leads").select("window", "doc").collect():  # four rows a range at most
+        holders.setdefault(window, set()).add(doc)
+    two = {window: sorted(docs)[:2] for window, docs in holders.items() if len(docs) > 1}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, windows = batch.column(0).to_pylist(), batch.column(3).to_pylist()
+            partners = [next((d for d in two.get(window, ()) if d != doc), None) for doc, window in zip(docs, windows)]
+            found = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(partners, pa.int64())], ["doc", "start", "end", "partner"])
+            yield found.filter(found.column(3).is_valid())
+
+    return places.where("window IS NOT NULL").select("doc", "start", "end", "window").mapInArrow(
+        run, "doc long, start long, end long, partner long")
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, start, end, partner)``: each maximal stretch of words of a document that is
     covered by passages of at least ``MIN_WORDS`` words standing in other documents too.
@@ -159,13 +215,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("binary"))
     found = materialize(rows.mapInArrow(run, PARTS).repartitionByRange(*order).sortWithinPartitions(*order)
                         .mapInArrow(_compare, SPANS), "repeated-passages")
-    holders = F.slice(F.array_sort(F.collect_set("doc")), 1, 2)  # of two documents a task at most
-    shared = materialize(found.where("leads").groupBy("window").agg(holders.alias("holders"))
-                         .where(F.size("holders") > 1), "shared-windows")
-    across = found.where("window IS NOT NULL").drop("partner").join(shared, "window").withColumn(
-        "partner", F.when(F.col("doc") == F.col("holders")[0], F.col("holders")[1]).otherwise(F.col("holders")[0]))
+    places = found.where("window IS NOT NULL").select("doc", "start", "end", "window")
+    places = materialize(places.repartitionByRange("window", "doc", "start").sortWithinPartitions("window", "doc", "start")
+                         .mapInArrow(_compare_windows, SPANS), "spread-windows")
     columns = ["doc", "start", "end", "partner"]
-    spans = found.where("window IS NULL").select(columns).unionByName(across.select(columns))
+    spans = found.where("window IS NULL").select(columns).unionByName(
+        places.where("window IS NULL").select(columns)).unionByName(_settle(places))
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
