@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsight.llm.compression import PIECE_BYTES, PrimedCompressor, pieces, train_dictionary
+from adsight.session import materialize
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -73,16 +74,24 @@ def novel_spans(text: str, known: list[Span], compressor: PrimedCompressor,
 
 
 def fit_dictionary(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> bytes:
-    """A dictionary of the corpus's usual words and identifiers: the ``words`` most frequent
-    ones of all documents, of ``LONGEST_WORD`` characters at most. Long strings with digits are
+    """A dictionary of the corpus's usual words and identifiers: up to ``words`` of the most
+    frequent ones of all documents, of ``LONGEST_WORD`` characters at most. Long strings with digits are
     left out of it, so that no key of the corpus counts as usual."""
     usual = F.split(F.regexp_replace(text, LONG_STRING, " "), r"[^\p{L}\p{N}_.-]+")
-    counts = docs.select(F.explode(usual).alias("word")).where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(words).collect()  # bounded by ``words``
+    counts = materialize(docs.select(F.explode(usual).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
+                         .groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "secret-words")
+    size = F.length(F.bin("n"))  # words whose counts have as many binary digits come in together or not at all
+    held, least = 0, None
+    for digits, n in counts.groupBy(size.alias("digits")).count().orderBy(F.desc("digits")).collect():  # 64 rows at most
+        held += n
+        if held > words:
+            break
+        least = digits
+    top = [] if least is None else counts.where(size >= least).orderBy(F.desc("n"), "word").collect()  # bounded by ``words``
     # A word stands in the more of the samples the more frequent it is.
     samples, held, size = [], [], 0
-    for turn in range(max((row["count"].bit_length() for row in top), default=0)):
-        for word in (row["word"] for row in top if row["count"].bit_length() > turn):
+    for turn in range(max((row["n"].bit_length() for row in top), default=0)):
+        for word in (row["word"] for row in top if row["n"].bit_length() > turn):
             held.append(word)
             size += len(word) + 1
             if size >= PIECE_BYTES:
