@@ -20,12 +20,12 @@ import os
 from pyspark.sql import SparkSession
 
 from adsight.operators.funnel import MEASURES
-from adsight.plans import audience, ingest, nightly, places, reports, topics, users
+from adsight.plans import audience, campaigns, ingest, nightly, places, reports, topics, users
 from adsight.streaming.messages import Pace
 
 JOBS = {
     name: getattr(module, name)
-    for module in (reports, ingest, places, audience, users, topics, nightly)
+    for module in (reports, ingest, places, audience, users, topics, nightly, campaigns)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
@@ -76,6 +76,8 @@ def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, table: str |
         JOBS[job](spark, data_dir, os.path.join(out_dir, "area_cache")).write.mode("overwrite").parquet(target)
     elif job == "nightly_profile_run":
         nightly.nightly_profile_run(spark, data_dir, day, out_dir)
+    elif job == "advertiser_billing_run":
+        campaigns.advertiser_billing_run(spark, data_dir, out_dir)
     elif job in topics.STREAM_JOBS:
         state = os.path.join(out_dir, f"{job}_state")
         JOBS[job](spark, data_dir, state=state, pace=pace, follow=follow).write.mode("overwrite").parquet(target)
