@@ -91,18 +91,21 @@ def schedule_mix(docs: DataFrame, weights: DataFrame, size: Column | None = None
         "before": F.col("before_range") + F.coalesce(F.sum("size").over(earlier), F.lit(0)),
         "row": F.struct("label", "range", F.row_number().over(inside).alias("number"))})
 
-    start = F.col("pass") * F.col("source_size") + F.col("before")
-    in_time = F.least(F.col("size"), F.greatest(F.lit(0), F.col("words") - start))
-    piece = lambda skipped, end: F.struct(
-        skipped.cast("long").alias("skipped"), (end - skipped).cast("long").alias("length"),
-        F.try_divide(start + end, F.col("words")).alias("finish_time"))
-    pieces = F.when((in_time > 0) & (in_time < F.col("size")),
-                    F.array(piece(F.lit(0), in_time), piece(in_time, F.col("size")))).otherwise(
-                    F.array(piece(F.lit(0), F.col("size"))))
+    def pieces(turn: Column) -> Column:
+        """A document's one or two pieces in a pass."""
+        start = turn * F.col("source_size") + F.col("before")
+        in_time = F.least(F.col("size"), F.greatest(F.lit(0), F.col("words") - start))
+        piece = lambda skipped, end: F.struct(
+            turn.alias("pass"), skipped.cast("long").alias("skipped"), (end - skipped).cast("long").alias("length"),
+            F.try_divide(start + end, F.col("words")).alias("finish_time"))
+        return F.when((in_time > 0) & (in_time < F.col("size")),
+                      F.array(piece(F.lit(0), in_time), piece(in_time, F.col("size")))).otherwise(
+                      F.array(piece(F.lit(0), F.col("size"))))
+
     # What finishes late never meets the budget, so it may stand in any of the later slots.
     slot = F.when(F.col("finish_time") <= 1, F.floor(F.col("finish_time") * SLOTS)).otherwise(SLOTS + 1 + F.col("range"))
-    queue = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
-             .withColumn("piece", F.explode(pieces)).select("*", "piece.*").withColumn("slot", slot))
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), pieces))
+    queue = placed.select("*", F.inline(every)).withColumn("slot", slot)
     slots = queue.groupBy("slot").agg(F.sum("length").alias("slot_words")).select(
         "slot", (F.sum("slot_words").over(Window.orderBy("slot")) - F.col("slot_words")).alias("before_slot"))
     turn = ["finish_time", "draw", "row", "pass", "skipped"]
