@@ -4,7 +4,8 @@ Text repeats its words, so each task keeps a bounded memo from a word to its ids
 sends words it has not met to the tokenizer. A full memo drops the words that were met
 only once, which are most of them. A byte-level tokenizer with the usual split
 pattern never lets a token cross the space before a word, which makes the ids of a text
-the ids of its words in a row. Texts with runs of white space or names of special tokens,
+the ids of its words in a row. Nor does one cross from a letter to a punctuation mark or a
+line's end, so words are also cut there, and one with a comma isn't new. Texts with runs of white space or names of special tokens,
 where that does not hold, and tokenizers of any other kind are encoded whole.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, compress, repeat
 
@@ -19,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 
 BYTE_BPE = "byte_bpe_50k.json"
-MEMO_WORDS = 600_000
+MEMO_WORDS = 900_000
 
+_CUT_BEFORE = re.compile(r"[.,;:!?\n](?<=[A-Za-z].|[.,;:!?]\n)", re.DOTALL)
 _BYTE_LEVEL_SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
@@ -40,6 +43,8 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = names_are_text
+        self._of_new = Tokenizer.from_file(path)  # for new words, which the library's own cache would only slow down
+        self._of_new.encode_special_tokens = names_are_text
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._names = [token.content for token in added if not (names_are_text and token.special)]
         self._memo_words = memo_words
@@ -52,6 +57,8 @@ class TextEncoder:
             split = json.load(file).get("pre_tokenizer") or {}
         self._by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                          and split.get("use_regex", True) and self._tokenizer.normalizer is None)
+        if self._by_word:
+            self._of_new.model._resize_cache(0)
         self._forget()
 
     def _forget(self) -> None:
@@ -82,10 +89,10 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words together, as texts whose ids are cut before each token that
-        opens a word. A text's first word is marked, as it has no space before it."""
+        opens a word. Words with no space before them are marked and encoded one by one."""
         plain, kept, ids, sizes = [w for w in words if w[0] != "\x00"], [], [], []
         groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
-        encoded = self._tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
+        encoded = self._of_new.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
         for group, result in zip(groups, encoded):
             own = np.array(result.ids, dtype=np.uint32)
             starts = np.flatnonzero(self._opens_word[own])
@@ -95,11 +102,11 @@ class TextEncoder:
             kept += group
             ids.append(own)
             sizes.append(np.diff(np.append(starts, len(own))))
-        for word in words:
-            if word[0] == "\x00":
-                kept.append(word)
-                ids.append(self._whole(word[1:]))
-                sizes.append([len(ids[-1])])
+        marked = [w for w in words if w[0] == "\x00"]
+        for word, result in zip(marked, self._of_new.encode_batch_fast([w[1:] for w in marked], add_special_tokens=False)):
+            kept.append(word)
+            ids.append(np.array(result.ids, dtype=np.uint32))
+            sizes.append([len(ids[-1])])
         self._remember(kept, np.concatenate(ids), np.cumsum(np.concatenate(sizes)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -108,10 +115,10 @@ class TextEncoder:
             return [self._whole(t) for t in texts]
         if len(self._memo) > self._memo_words:
             self._forget_rare()
-        # NUL marks a text's first word, so texts that hold one are encoded whole.
+        # NUL marks a word with no space before it, so texts that hold one are encoded whole.
         odd_parts = ("\x00", *self._names)
         whole = {i: self._whole(text) for i, text in enumerate(texts) if any(part in text for part in odd_parts)}
-        split = [("\x00" + ("" if i in whole else text)).split(" ") for i, text in enumerate(texts)]
+        split = [("\x00" + ("" if i in whole else _CUT_BEFORE.sub(" \x00\\g<0>", text))).split(" ") for i, text in enumerate(texts)]
         words = list(chain.from_iterable(split))
         text_ends = np.cumsum([len(own) for own in split])
         numbers = np.fromiter(map(self._memo.get, words, repeat(0)), dtype=np.int64, count=len(words))
