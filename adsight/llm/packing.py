@@ -29,6 +29,7 @@ from adsight.session import materialize
 WINDOW = 2048
 SHARD_PIECES = 1024
 K1, B = 1.2, 0.75
+COMMON_SHARE = 8  # an id is common if one piece in so many holds it
 SEQUENCE = "`{key}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -41,7 +42,8 @@ class Piece:
 
 
 class Bm25Index:
-    """An inverted index over the token ids of a shard's pieces."""
+    """An inverted index over the token ids of a shard's pieces. Ids that many pieces hold make up
+    most postings; their part of the scores comes from one matrix product for all pieces."""
 
     def __init__(self, pieces: list[Piece], rarity: np.ndarray, mean_length: float):
         terms, owners, weights = [], [], []
@@ -50,19 +52,24 @@ class Bm25Index:
             terms.append(own)
             owners.append(np.full(len(own), i))
             weights.append(rarity[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(piece.ids) / mean_length)))
-        self.terms, self.count = terms, len(pieces)
-        every = np.concatenate(terms)
+        every, owners, weights = np.concatenate(terms), np.concatenate(owners), np.concatenate(weights)
+        common = np.bincount(every, minlength=len(rarity)) >= max(2, len(pieces) / COMMON_SHARE)
+        shared, row = common[every], np.cumsum(common) - 1
+        usual = np.zeros((int(common.sum()), len(pieces)))
+        usual[row[every[shared]], owners[shared]] = weights[shared]
+        self._usual = (usual > 0).T.astype(float) @ usual
+        self.terms, self.count = [own[~common[own]].astype(np.int64) for own in terms], len(pieces)
+        every, owners, weights = every[~shared], owners[~shared], weights[~shared]
         order = np.argsort(every, kind="stable")
-        self._owners, self._weights = np.concatenate(owners)[order], np.concatenate(weights)[order]
+        self._owners, self._weights = owners[order], weights[order]
         self._starts = np.searchsorted(every[order], np.arange(len(rarity) + 1))
 
     def scores(self, piece: int) -> np.ndarray:
         """BM25 score of every piece for the terms of one."""
         starts = self._starts[self.terms[piece]]
-        lengths = self._starts[self.terms[piece].astype(np.int64) + 1] - starts
-        ends = np.cumsum(lengths)
-        postings = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])
-        return np.bincount(self._owners[postings], self._weights[postings], minlength=self.count)
+        lengths = self._starts[self.terms[piece] + 1] - starts
+        postings = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return self._usual[piece] + np.bincount(self._owners[postings], self._weights[postings], minlength=self.count)
 
 
 def pack_shard(pieces: list[Piece], rarity: np.ndarray, mean_length: float, window: int = WINDOW,
