@@ -1,4 +1,4 @@
-"""Jobs for running campaigns: bills, reach and frequency, bid prices and where people move."""
+"""Jobs for running campaigns: bills, reach and frequency, bid prices, segments and where people move."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from adsight.operators import bidding, geo, identity, moves
 from adsight.operators.attribution import IMPRESSION, event_seconds
 from adsight.operators.click_chance import next_day_clicks
 from adsight.operators.ids import with_primary_id
+from adsight.operators.segments import segment_users
 from adsight.plans import ingest, places, users
-from adsight.plans.audience import DEFAULT_PROFILE_DAY
+from adsight.plans.audience import DEFAULT_PROFILE_DAY, user_tag_profiles
 from adsight.plans.sqltext import ALL_IDS, HAS_ID, PRIMARY_ID, parsed_lines, with_cells
 from adsight.schema import ID_COLUMNS
 from adsight.session import materialize, scratch_path
@@ -81,6 +82,17 @@ def next_day_click_scores(spark: SparkSession, data_dir: str, day: str = DEFAULT
     return next_day_clicks(load_log(spark, data_dir), day)
 
 
+def audience_segments(spark: SparkSession, data_dir: str, segments: int = 8, root: str | None = None) -> DataFrame:
+    """Every user's segment of similar interests, and how well they fit it.
+
+    What each segment is interested in is stored as one weight per tag in ``segment_centres``
+    under ``root`` (new if not given).
+    """
+    users_of, centres = segment_users(user_tag_profiles(spark, data_dir), segments)
+    centres.write.mode("overwrite").parquet(f"{root or scratch_path(spark, 'segments')}/segment_centres")
+    return users_of
+
+
 # ---------------------------------------------------------------- SQL restatements
 
 _PAID = "sum(CASE WHEN isfinite({0}) THEN {0} ELSE 0 END) / 1000 AS {1}"
