@@ -8,9 +8,10 @@ Each stored vector carries the error of its code, which bounds the estimate's er
 the estimate never loses a pair. Only the choice of lists can, see ``_probes``.
 
 The quantiser is fitted on a bounded sample; the index holds every vector. Equal vectors
-are one entry with a count. Lists are cut into blocks of about ``BLOCK_ROWS`` on both sides,
-so a crowded list spreads over many tasks, and a block reports each vector's number of
-links and one edge to its group's centre instead of all pairs.
+are one entry with a count. The index is stored in blocks of neighbouring lists, and every two
+blocks meet once, read from where they are stored: no vector is copied to the lists it looks
+into, so the room taken grows with the number of vectors only. A pair of blocks reports each
+vector's number of links and one edge to its group's centre instead of all pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ MIN_COSINE = 0.9
 SAMPLE_ROWS = 20_000
 PART_DIMENSIONS = 4
 PART_CODES = 64
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 PROBE_DEVIATIONS = 4.0
 # More than single precision can change an estimated cosine by.
 ROUNDING = 1e-4
@@ -89,8 +89,8 @@ class Quantiser:
         return total
 
 
-def _probes(units: np.ndarray, quantiser: Quantiser, lists: np.ndarray, min_cosine: float) -> list[np.ndarray]:
-    """The lists in which each vector's near-duplicates can be.
+def _probes(units: np.ndarray, quantiser: Quantiser, lists: np.ndarray, others: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each vector and each of the ``others`` lists, whether it seeks near-duplicates there.
 
     A near-duplicate lies within a known distance r. It falls into another list if it is
     displaced past the plane midway between the two centres. Along any one of d dimensions
@@ -98,15 +98,13 @@ def _probes(units: np.ndarray, quantiser: Quantiser, lists: np.ndarray, min_cosi
     ``PROBE_DEVIATIONS`` times that away are left out. Of two lists that reach each other
     only one side seeks, by a rule that gives every list its share.
     """
-    centres = quantiser.centres
+    own, centres = quantiser.centres[lists], quantiser.centres[others]
     reach = PROBE_DEVIATIONS * math.sqrt((2 - 2 * min_cosine) / units.shape[1])
-    half = (centres * centres).sum(axis=1) / 2 - units @ centres.T
-    gap = half - np.take_along_axis(half, lists[:, None], axis=1)
-    apart = np.sqrt(np.maximum((centres * centres).sum(axis=1) + (centres[lists] ** 2).sum(axis=1)[:, None]
-                               - 2 * centres[lists] @ centres.T, 0))
-    own, other = lists[:, None], np.arange(len(centres))
-    seeks = (own == other) | (((own + other) % 2 == 1) == (other < own))
-    return [np.flatnonzero(row) for row in (gap <= reach * apart) & seeks]
+    squares, own_squares = (centres * centres).sum(axis=1), (own * own).sum(axis=1)[:, None]
+    gap = squares / 2 - units @ centres.T - (own_squares / 2 - (units * own).sum(axis=1)[:, None])
+    apart = np.sqrt(np.maximum(squares + own_squares - 2 * own @ centres.T, 0))
+    home = lists[:, None]
+    return (home == others) | (gap <= reach * apart) & (((home + others) % 2 == 1) == (others < home))
 
 
 def fit_quantiser(vectors: DataFrame, rows: int, key: str, vector: str, sample_rows: int = SAMPLE_ROWS) -> Quantiser | None:
@@ -124,8 +122,8 @@ def fit_quantiser(vectors: DataFrame, rows: int, key: str, vector: str, sample_r
                                     for i in range(0, units.shape[1], PART_DIMENSIONS)))
 
 
-def _index(entries: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
-    width = quantiser.centres.shape[1]
+def _index(entries: DataFrame, quantiser: Quantiser) -> DataFrame:
+    width, kind = quantiser.centres.shape[1], _value_type(entries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,71 +131,96 @@ def _index(entries: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataF
                 rows, matrix = rows[matrix.any(axis=1)], matrix[matrix.any(axis=1)]
                 if not len(rows) or matrix.shape[1] != width:
                     continue
-                units = _units(matrix)
-                lists, codes, errors = quantiser.encode(units)
+                lists, codes, errors = quantiser.encode(_units(matrix))
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_pydict({
-                    "entry": taken.column(0), "copies": taken.column(1), "unit": [u.tobytes() for u in units],
-                    "list": lists, "codes": [c.tobytes() for c in codes], "error": errors,
-                    "probes": pa.array(_probes(units, quantiser, lists, min_cosine), pa.list_(pa.int64()))})
+                    "entry": taken.column(0), "copies": taken.column(1), "list": lists, "error": errors,
+                    "codes": [c.tobytes() for c in codes], "values": [v.tobytes() for v in matrix.astype(kind)]})
 
-    return entries.mapInArrow(run, "entry long, copies long, unit binary, list long, codes binary, "
-                                   "error double, probes array<long>")
+    return entries.mapInArrow(run, "entry long, copies long, list long, error double, codes binary, values binary")
+
+
+def _value_type(entries: DataFrame) -> str:
+    """The smallest type that holds the vectors' values as they are."""
+    return "<f4" if entries.schema["vector"].dataType.elementType.typeName() == "float" else "<f8"
 
 
 def _blocks(index: DataFrame) -> DataFrame:
-    """Members and seekers of each list, dealt into blocks so that each block of members
-    meets each block of seekers once."""
-    stored = index.groupBy("list").agg(F.count("*").alias("stored"))
-    seeking = index.select(F.explode("probes").alias("list")).groupBy("list").agg(F.count("*").alias("seeking"))
-    rows = F.lit(BLOCK_ROWS)
-    sizes = stored.join(seeking, "list").select(
-        "list", F.ceil(F.col("stored") / rows).alias("stored_blocks"),
-        F.ceil(F.col("seeking") / rows).alias("seeking_blocks"))
-    sizes = F.broadcast(sizes)  # a row per list, and the quantiser's sample bounds their number
-    own, every = (lambda n: F.pmod(F.xxhash64("entry"), n)), (lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
-    members = index.join(sizes, "list").withColumn("stored_block", own(F.col("stored_blocks"))).withColumn(
-        "seeking_block", every(F.col("seeking_blocks")))
-    seekers = index.withColumn("home", F.col("list")).withColumn("list", F.explode("probes")).join(sizes, "list").withColumn(
-        "seeking_block", own(F.col("seeking_blocks"))).withColumn("stored_block", every(F.col("stored_blocks")))
-    place = ["list", "stored_block", "seeking_block"]
-    return members.select(*place, "entry", "copies", "unit", "codes", "error", F.lit(False).alias("visits")).unionByName(
-        seekers.select(*place, "entry", "copies", "unit", F.lit(None).cast("binary").alias("codes"),
-                       F.lit(None).cast("double").alias("error"), (F.col("home") != F.col("list")).alias("visits")))
-
-
-def link_entries(index: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
-    """``(entry, links, centre)``: how many vectors an entry links to in one block, and an
+    """The index in order of its lists, ``BLOCK_ROWS`` entries to a row, each column as bytes."""
+    names = index.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, BLOCK_ROWS):
+                some = batch.slice(i, BLOCK_ROWS)
+                numbers = [some.column(c).to_numpy().tobytes() for c in range(4)]
+                parts = [b"".join(some.column(c).to_pylist()) for c in (4, 5)]
+                yield pa.RecordBatch.from_pydict({name: [held] for name, held in zip(names, numbers + parts)})
+
+    ordered = index.repartitionByRange("list", "entry").sortWithinPartitions("list", "entry")
+    return ordered.mapInArrow(run, ", ".join(f"{name} binary" for name in names)).select(
+        F.monotonically_increasing_id().alias("block"), F.struct(*names).alias("held"))
+
+
+class Block:
+    """Entries of the index in order of their lists."""
+
+    def __init__(self, held: dict[str, bytes], kind: str):
+        self.entries, self.copies, self.lists = (np.frombuffer(held[c], np.int64) for c in ("entry", "copies", "list"))
+        self.errors = np.frombuffer(held["error"])
+        self.codes = np.frombuffer(held["codes"], np.uint8).reshape(len(self.entries), -1)
+        self.units = _units(np.frombuffer(held["values"], kind).reshape(len(self.entries), -1).astype(np.float64))
+
+    def seek(self, others: Block, quantiser: Quantiser, min_cosine: float) -> np.ndarray:
+        """Which of the ``others`` (columns) each entry finds in the lists that it looks into."""
+        found = np.zeros((len(self.entries), len(others.entries)), dtype=bool)
+        begins = np.flatnonzero(np.r_[True, np.diff(others.lists) != 0])
+        ends = np.r_[begins[1:], len(others.lists)]
+        probes = _probes(self.units, quantiser, self.lists, others.lists[begins], min_cosine)
+        for begin, end, asks in zip(begins, ends, probes.T):
+            seekers = np.flatnonzero(asks)
+            if not len(seekers):
+                continue
+            least = min_cosine - others.errors[begin:end] - ROUNDING
+            close = quantiser.estimate(self.units[seekers], int(others.lists[begin]), others.codes[begin:end]) >= least[:, None]
+            right, left = np.nonzero(close)
+            left, right = seekers[left], right + begin
+            for i in range(0, len(left), 65536):
+                a, b = left[i:i + 65536], right[i:i + 65536]
+                found[a, b] = np.einsum("ij,ij->i", self.units[a], others.units[b]) >= min_cosine
+        return found
+
+
+def link_entries(blocks: DataFrame, quantiser: Quantiser, min_cosine: float, kind: str) -> DataFrame:
+    """``(entry, links, centre)``: how many vectors an entry links to in one pair of blocks, and an
     entry that links connect it to."""
 
-    def match(block: pd.DataFrame) -> pd.DataFrame:
-        stores = block["codes"].notna().to_numpy()
-        members, seekers = block[stores], block[~stores]
-        if members.empty or seekers.empty:
-            return pd.DataFrame({"entry": [], "links": [], "centre": []}, dtype="int64")
-        units, others = (np.frombuffer(b"".join(side["unit"])).reshape(len(side), -1) for side in (seekers, members))
-        codes = np.frombuffer(b"".join(members["codes"]), np.uint8).reshape(len(members), -1)
-        least = min_cosine - members["error"].to_numpy() - ROUNDING
-        close = quantiser.estimate(units, int(block["list"].iloc[0]), codes) >= least[:, None]
-        close = np.ascontiguousarray(close.T)
-        left, right = np.nonzero(close)
-        for i in range(0, len(left), 65536):
-            some = slice(i, i + 65536)
-            close[left[some], right[some]] = np.einsum("ij,ij->i", units[left[some]], others[right[some]]) >= min_cosine
-        left_ids, right_ids = seekers["entry"].to_numpy(), members["entry"].to_numpy()
-        close &= left_ids[:, None] != right_ids
-        links = close @ members["copies"].to_numpy()
-        # Entries of this list seek each other here; those of other lists are only met once.
-        met_links = (seekers["copies"].to_numpy() * seekers["visits"].to_numpy()) @ close
-        of_left, of_right = group_centres(close)
-        found, met = of_left >= 0, of_right >= 0
-        return pd.DataFrame({
-            "entry": np.concatenate([left_ids[found], right_ids[met]]),
-            "links": np.concatenate([links[found], met_links[met]]),
-            "centre": left_ids[np.concatenate([of_left[found], of_right[met]])]})
-
-    return _blocks(index).groupBy("list", "stored_block", "seeking_block").applyInPandas(
-        match, "entry long, links long, centre long")
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                left, right = (Block(batch.column(c)[i].as_py(), kind) for c in (1, 3))
+                same = batch.column(0)[i] == batch.column(2)[i]
+                near = left.seek(right, quantiser, min_cosine)
+                near |= (near if same else right.seek(left, quantiser, min_cosine)).T
+                if same:
+                    np.fill_diagonal(near, False)
+                rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                near = near[np.ix_(rows, columns)]
+                links, met_links = near @ right.copies[columns], left.copies[rows] @ near
+                if same:  # links were counted from both ends, and both ends are the same entries
+                    np.fill_diagonal(near, True)
+                    met_links[:] = 0
+                of_rows, of_columns = group_centres(near)
+                sides = [(left.entries[rows], links, of_rows), (right.entries[columns], met_links, of_columns)]
+                entries, links, centres = (np.concatenate(part) for part in zip(*sides))
+                yield pa.RecordBatch.from_pydict({
+                    "entry": entries, "links": links, "centre": left.entries[rows][centres]})
+
+    one, other = (blocks.select(F.col("block").alias(f"{side}_block"), F.col("held").alias(side)) for side in ("one", "other"))
+    # Each two blocks meet once, in an order that gives every task its share.
+    once = F.expr("one_block = other_block OR (((one_block + other_block) % 2 = 1) = (one_block < other_block)"
+                  " AND one_block != other_block)")
+    return one.join(other.hint("shuffle_replicate_nl"), once).mapInArrow(match, "entry long, links long, centre long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
@@ -217,8 +240,9 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     if quantiser is None:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    index = materialize(_index(entries, quantiser, min_cosine), "vector-index")
-    found = materialize(link_entries(index, quantiser, min_cosine), "vector-links")
+    index = materialize(_index(entries, quantiser), "vector-index")
+    blocks = materialize(_blocks(index), "vector-blocks")
+    found = materialize(link_entries(blocks, quantiser, min_cosine, _value_type(entries)), "vector-links")
     links = found.groupBy("entry").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("entry").alias("src"), F.col("centre").alias("dst")))
     known = index.select("entry").join(links, "entry", "left").join(

@@ -56,6 +56,23 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_in_pairs_meet_without_a_shuffle(spark, monkeypatch):
+    plans, link_entries = [], near_vectors.link_entries
+
+    def kept(*args):
+        found = link_entries(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(near_vectors, "link_entries", kept)
+    rnd = np.random.default_rng(4)
+    rows = rnd.normal(size=(300, 32))
+    rows = np.concatenate([rows, rows * 3 + rnd.normal(size=(300, 32)) * 0.01])
+    found = near_vectors.near_duplicate_vectors(vectors(spark, enumerate(rows.tolist()))).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1, i % 300) for i in range(600)}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"), ("a.example.org", "/es/x", "allow")]
 
