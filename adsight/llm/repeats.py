@@ -12,18 +12,21 @@ Sorted by them, the suffixes of a shared window are neighbours, and a look at th
 from the two smallest documents tells which windows are shared.
 
 Most prefixes stand in one document or a few, and the task that has them compares them. A
-prefix in very many places, or at the edge of a task's range, spreads over tasks: its windows
-are sorted across tasks in the same way. Then only windows at the edges of ranges are open,
-and the two smallest documents of these, four rows a range, settle them.
+prefix in very many places, or at the edge of a task's range, spreads over tasks. Its suffixes
+are kept in pieces, and each piece tells only the two smallest documents of each different window
+in it, which are few where documents are copies. From these the two smallest of all pieces
+follow, and with them each piece finds what its own suffixes share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +37,11 @@ CHOICE = 16
 CHOICE_WORDS = 8
 PREFIX_WORDS = MIN_WORDS - CHOICE + 1
 GROUP_ROWS = 50_000  # more rows with the same prefix are compared across tasks
+PIECE_ROWS = 500
 BASE = 0x9E3779B97F4A7C15
 PARTS = "prefix long, doc long, start int, windows binary"
-SPANS = "doc long, start long, end long, partner long, window long, leads boolean"
+SPAN = "doc long, start long, end long, partner long"
+FOUND = f"{SPAN}, piece long, window long, prefix long, windows binary"
 
 
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -84,42 +89,64 @@ def _partners(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(docs == smallest[run], second[run], smallest[run]), leads
 
 
-def _spans(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
-    """What suffixes sorted by prefix and document share. If they are the ``whole`` of their
-    prefixes, a span for each with shared windows; else every window with its hash."""
+def _windows(prefix: np.ndarray, starts: np.ndarray, data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows around suffixes: the row of each one's suffix, its first word and its hash."""
+    counts = np.fromiter(map(len, data), np.int64, len(data)) // 4
+    row = np.repeat(np.arange(len(data)), counts)
+    at = starts[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return row, at, _mixed(prefix.view(np.uint64)[row] + np.frombuffer(b"".join(data), "<u4")).view(np.int64)
+
+
+def _joined(docs: np.ndarray, row: np.ndarray, at: np.ndarray, partners: np.ndarray) -> dict[str, np.ndarray]:
+    """A span for each suffix with shared windows, which are those whose partner is another document."""
+    found = np.flatnonzero(partners != docs)
+    heads = np.flatnonzero(np.r_[True, np.diff(row[found]) != 0][:len(found)])
+    ends = np.r_[heads[1:], len(found)][:len(heads)] - 1
+    partner = np.minimum.reduceat(partners[found], heads) if len(heads) else docs[:0]
+    return {"doc": docs[found[heads]], "start": at[found[heads]], "end": at[found[ends]] + MIN_WORDS, "partner": partner}
+
+
+def _table(columns: dict[str, object], length: int) -> pa.RecordBatch:
+    kinds = {name: pa.binary() if kind == "binary" else pa.int64() for name, kind in map(str.split, FOUND.split(", "))}
+    return pa.RecordBatch.from_arrays([pa.array(columns[name], kind) if name in columns else pa.nulls(length, kind)
+                                       for name, kind in kinds.items()], list(kinds))
+
+
+def _spans(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """What suffixes sorted by prefix and document share, if they are all there are with their prefixes."""
     prefix, docs, starts = (rows.column(i).to_numpy() for i in range(3))
-    if whole and len(prefix):  # most prefixes stand in one document only
+    if len(prefix):  # most prefixes stand in one document only
         heads = np.flatnonzero(np.r_[True, prefix[1:] != prefix[:-1]])
         sizes = np.diff(np.r_[heads, len(prefix)])
         kept = np.flatnonzero(np.repeat(docs[heads] != docs[heads + sizes - 1], sizes))
         rows, prefix, docs, starts = rows.take(pa.array(kept)), prefix[kept], docs[kept], starts[kept]
-    data = rows.column(3).to_pylist()
-    counts = np.fromiter(map(len, data), np.int64, len(data)) // 4
-    row = np.repeat(np.arange(len(data)), counts)
-    at = starts[row].astype(np.int64) + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = _mixed(prefix.view(np.uint64)[row] + np.frombuffer(b"".join(data), "<u4")).view(np.int64)
+    row, at, hashes = _windows(prefix, starts, rows.column(3).to_pylist())
     docs = docs[row]
-    if not whole:
-        return _table(docs, at, at + MIN_WORDS, window=hashes)
     order = np.lexsort((docs, hashes))
     partners = np.empty_like(docs)
     partners[order], _ = _partners(hashes[order], docs[order])
-    found = np.flatnonzero(partners != docs)
-    heads = np.flatnonzero(np.r_[True, np.diff(row[found]) != 0][:len(found)])
-    ends = np.r_[heads[1:], len(found)][:len(heads)] - 1
-    partner = np.minimum.reduceat(partners[found], heads) if len(heads) else docs[:0]
-    return _table(docs[found[heads]], at[found[heads]], at[found[ends]] + MIN_WORDS, partner=partner)
+    spans = _joined(docs, row, at, partners)
+    return _table(spans, len(spans["doc"]))
 
 
-def _table(docs, starts, ends, partner=None, window=None, leads=None) -> pa.RecordBatch:
-    columns = [(docs, pa.int64()), (starts, pa.int64()), (ends, pa.int64()), (partner, pa.int64()), (window, pa.int64()),
-               (leads, pa.bool_())]
-    return pa.RecordBatch.from_arrays([pa.nulls(len(docs), kind) if values is None else pa.array(values, kind)
-                                       for values, kind in columns], ["doc", "start", "end", "partner", "window", "leads"])
+def _pieces(rows: pa.RecordBatch, numbers: Iterator[int]) -> Iterator[pa.RecordBatch]:
+    """Suffixes whose prefixes other tasks may have too, as they are, and the two smallest documents
+    of each window in a piece of them."""
+    for i in range(0, rows.num_rows, PIECE_ROWS):
+        some, piece = rows.slice(i, PIECE_ROWS), next(numbers)
+        prefix, docs, starts = (some.column(i).to_numpy() for i in range(3))
+        row, _, hashes = _windows(prefix, starts, some.column(3).to_pylist())
+        order = np.lexsort((docs[row], hashes))
+        first = order[_partners(hashes[order], docs[row][order])[1]]
+        yield _table({"doc": docs[row][first], "piece": np.full(len(first), piece), "window": hashes[first]}, len(first))
+        yield _table({"doc": docs, "start": starts, "piece": np.full(len(docs), piece), "prefix": prefix,
+                      "windows": some.column(3)}, len(docs))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans from a range of sorted suffixes, and the windows to be compared across tasks."""
+    """Spans from a range of sorted suffixes, and pieces of those to be compared across tasks."""
+    context = TaskContext.get()
+    numbers = count(context.partitionId() << 32 if context else 0)
     held = spread = None
     for batch in batches:
         if not batch.num_rows:
@@ -130,60 +157,38 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spread = prefix[0]  # it may have begun in the range before
         begin = int(np.searchsorted(prefix, spread, "right"))
         last = max(begin, int(np.searchsorted(prefix, prefix[-1])))
-        if begin:
-            yield _spans(rows.slice(0, begin), whole=False)
-        yield _spans(rows.slice(begin, last - begin), whole=True)
+        yield from _pieces(rows.slice(0, begin), numbers)
+        yield _spans(rows.slice(begin, last - begin))
         held = rows.slice(last)
         if held.num_rows > GROUP_ROWS:
             spread = prefix[-1]
     if held is not None:
-        yield _spans(held, whole=False)  # it may go on in the next range
-
-
-def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans from a range of ``(doc, start, end, window)`` sorted by window and document. The
-    places of its first and last window, which other ranges may have too, stay open."""
-
-    def decided(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
-        docs, starts, ends, windows = (rows.column(i).to_numpy() for i in range(4))
-        partners, leads = _partners(windows, docs)
-        if not whole:
-            return _table(docs, starts, ends, window=windows, leads=leads)
-        shared = partners != docs
-        return _table(docs[shared], starts[shared], ends[shared], partner=partners[shared])
-
-    held = first = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        windows = rows.column(3).to_numpy()
-        first = windows[0] if first is None else first
-        last = int(np.searchsorted(windows, windows[-1]))
-        begin = min(last, int(np.searchsorted(windows, first, "right")))
-        yield decided(rows.slice(0, begin), whole=False)
-        yield decided(rows.slice(begin, last - begin), whole=True)
-        held = rows.slice(last)
-    if held is not None:
-        yield decided(held, whole=False)
+        yield from _pieces(held, numbers)  # it may go on in the next range
 
 
-def _settle(places: DataFrame) -> DataFrame:
-    """Spans of the windows left open at the edges of ranges."""
-    holders: dict[int, set[int]] = {}
-    for window, doc in places.where("leads").select("window", "doc").collect():  # four rows a range at most
-        holders.setdefault(window, set()).add(doc)
-    two = {window: sorted(docs)[:2] for window, docs in holders.items() if len(docs) > 1}
+def _settle_piece(suffixes: pa.Table, shared: pa.Table) -> pa.Table:
+    """Spans from a piece's ``(doc, start, prefix, windows)``, by the two smallest documents of all
+    shared windows in it: ``(window, first, second)``."""
+    docs, starts, prefix = (suffixes[name].to_numpy() for name in ("doc", "start", "prefix"))
+    row, at, hashes = _windows(prefix, starts, suffixes["windows"].to_pylist())
+    docs = docs[row]
+    partners = docs.copy()
+    if shared.num_rows:
+        shared = shared.sort_by("window")
+        windows, first, second = (shared[name].to_numpy() for name in ("window", "first", "second"))
+        place = np.minimum(np.searchsorted(windows, hashes), len(windows) - 1)
+        partners = np.where(windows[place] != hashes, docs, np.where(first[place] == docs, second[place], first[place]))
+    return pa.table(_joined(docs, row, at, partners))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, windows = batch.column(0).to_pylist(), batch.column(3).to_pylist()
-            partners = [next((d for d in two.get(window, ()) if d != doc), None) for doc, window in zip(docs, windows)]
-            found = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(partners, pa.int64())], ["doc", "start", "end", "partner"])
-            yield found.filter(found.column(3).is_valid())
 
-    return places.where("window IS NOT NULL").select("doc", "start", "end", "window").mapInArrow(
-        run, "doc long, start long, end long, partner long")
+def _settle(found: DataFrame) -> DataFrame:
+    """Spans of the suffixes left in pieces. A window has two rows a piece at most."""
+    holders = found.where("window IS NOT NULL").groupBy("window").agg(
+        F.array_sort(F.collect_set("doc")).alias("docs"), F.collect_set("piece").alias("pieces"))
+    shared = holders.where("size(docs) > 1").select(
+        F.explode("pieces").alias("piece"), "window", F.col("docs")[0].alias("first"), F.col("docs")[1].alias("second"))
+    suffixes = found.where("prefix IS NOT NULL").select("piece", "doc", "start", "prefix", "windows")
+    return suffixes.groupBy("piece").cogroup(shared.groupBy("piece")).applyInArrow(_settle_piece, SPAN)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,13 +219,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     order = ["prefix", "doc", "start"]
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("binary"))
     found = materialize(rows.mapInArrow(run, PARTS).repartitionByRange(*order).sortWithinPartitions(*order)
-                        .mapInArrow(_compare, SPANS), "repeated-passages")
-    places = found.where("window IS NOT NULL").select("doc", "start", "end", "window")
-    places = materialize(places.repartitionByRange("window", "doc", "start").sortWithinPartitions("window", "doc", "start")
-                         .mapInArrow(_compare_windows, SPANS), "spread-windows")
-    columns = ["doc", "start", "end", "partner"]
-    spans = found.where("window IS NULL").select(columns).unionByName(
-        places.where("window IS NULL").select(columns)).unionByName(_settle(places))
+                        .mapInArrow(_compare, FOUND), "repeated-passages")
+    spans = found.where("piece IS NULL").select("doc", "start", "end", "partner").unionByName(_settle(found))
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
