@@ -97,13 +97,17 @@ def _windows(prefix: np.ndarray, starts: np.ndarray, data: list[bytes]) -> tuple
     return row, at, _mixed(prefix.view(np.uint64)[row] + np.frombuffer(b"".join(data), "<u4")).view(np.int64)
 
 
-def _joined(docs: np.ndarray, row: np.ndarray, at: np.ndarray, partners: np.ndarray) -> dict[str, np.ndarray]:
-    """A span for each suffix with shared windows, which are those whose partner is another document."""
+def _joined(docs: np.ndarray, at: np.ndarray, partners: np.ndarray) -> dict[str, np.ndarray]:
+    """A span for each stretch of shared windows, which are those whose partner is another document.
+    Suffixes whose windows overlap or touch have one together: a run of one word begins a suffix at each."""
     found = np.flatnonzero(partners != docs)
-    heads = np.flatnonzero(np.r_[True, np.diff(row[found]) != 0][:len(found)])
+    found = found[np.lexsort((at[found], docs[found]))]
+    docs, at, partners = docs[found], at[found], partners[found]
+    apart = (docs[1:] != docs[:-1]) | (at[1:] > at[:-1] + MIN_WORDS)
+    heads = np.flatnonzero(np.r_[True, apart][:len(found)])
     ends = np.r_[heads[1:], len(found)][:len(heads)] - 1
-    partner = np.minimum.reduceat(partners[found], heads) if len(heads) else docs[:0]
-    return {"doc": docs[found[heads]], "start": at[found[heads]], "end": at[found[ends]] + MIN_WORDS, "partner": partner}
+    partner = np.minimum.reduceat(partners, heads) if len(heads) else partners
+    return {"doc": docs[heads], "start": at[heads], "end": at[ends] + MIN_WORDS, "partner": partner}
 
 
 def _table(columns: dict[str, object], length: int) -> pa.RecordBatch:
@@ -125,7 +129,7 @@ def _spans(rows: pa.RecordBatch) -> pa.RecordBatch:
     order = np.lexsort((docs, hashes))
     partners = np.empty_like(docs)
     partners[order], _ = _partners(hashes[order], docs[order])
-    spans = _joined(docs, row, at, partners)
+    spans = _joined(docs, at, partners)
     return _table(spans, len(spans["doc"]))
 
 
@@ -178,7 +182,7 @@ def _settle_piece(suffixes: pa.Table, shared: pa.Table) -> pa.Table:
         windows, first, second = (shared[name].to_numpy() for name in ("window", "first", "second"))
         place = np.minimum(np.searchsorted(windows, hashes), len(windows) - 1)
         partners = np.where(windows[place] != hashes, docs, np.where(first[place] == docs, second[place], first[place]))
-    return pa.table(_joined(docs, row, at, partners))
+    return pa.table(_joined(docs, at, partners))
 
 
 def _settle(found: DataFrame) -> DataFrame:
