@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsight.llm.compression import PrimedCompressor, pieces, sample_pieces, train_dictionary
+from adsight.llm.workers import kept
 
 SAMPLE_PER_CLASS = 4000
 DICTIONARY_BYTES = 64 * 1024
@@ -36,7 +37,7 @@ class QualityModel:
 def _evidence(model: QualityModel, texts: list[bytes]) -> np.ndarray:
     """For each whole text: constant, relative size difference, the same for short texts
     only, and how well it compresses."""
-    bad, good = PrimedCompressor(model.bad), PrimedCompressor(model.good)
+    bad, good = kept(model, lambda: (PrimedCompressor(model.bad), PrimedCompressor(model.good)))
     rows = np.zeros((len(texts), 4))
     for i, text in enumerate(texts):
         parts = pieces(text)
@@ -95,16 +96,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     return QualityModel(bad, good, tuple(map(float, weights)))
 
 
+def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    if not model.weights:
+        return np.full(len(texts), model.base)
+    return _chance(_evidence(model, [t or b"" for t in texts.to_pylist()]), np.array(model.weights))
+
+
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row and ``score``, the chance from 0 to 1 that the
     whole text is good. NULL and empty texts get the same score as each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(batch.num_columns - 1).to_pylist()]
-            scores = np.full(len(texts), model.base)
-            if model.weights:
-                scores = _chance(_evidence(model, texts), np.array(model.weights))
+            scores = _scores(model, batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names)
 
     names = [*keep, "score"]
@@ -114,8 +118,10 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
 
 def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``min_score``."""
-    name = "score"
-    while name in docs.columns:
-        name += "_"
-    scored = score_quality(docs, model, docs.columns, text).toDF(*docs.columns, name)
-    return scored.where(F.col(name) >= min_score).drop(name)
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch.column(place).cast(pa.binary())) >= min_score))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -23,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from adsight.llm.workers import kept
+
 BYTE_BPE = "byte_bpe_50k.json"
 MEMO_WORDS = 900_000
 
@@ -182,14 +184,9 @@ class TextEncoder:
         return [whole.get(i, part) for i, part in enumerate(parts[:len(texts)])]
 
 
-_encoders: dict[tuple[str, bool], TextEncoder] = {}
-
-
 def encoder(path: str, names_are_text: bool = False) -> TextEncoder:
-    """This process's encoder for a tokenizer file, loaded once."""
-    if (path, names_are_text) not in _encoders:
-        _encoders[path, names_are_text] = TextEncoder(path, names_are_text=names_are_text)
-    return _encoders[path, names_are_text]
+    """This process's encoder for a tokenizer file, kept until it does other work."""
+    return kept(("encoder", path, names_are_text), lambda: TextEncoder(path, names_are_text=names_are_text))
 
 
 def ids_as_bytes(ids: np.ndarray, kind: str = "<u4") -> bytes:
